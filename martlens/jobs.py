@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.plans import conform, customers, lines, orders, overview as overview_plan
-from martlens.plans import products, quality, shipping, sql_functions
+from martlens.plans import exploration, products, quality, shipping, sql_functions
 from martlens.session import new_run_dir
-from martlens.sources.star import read_order_import, read_star, table_path
+from martlens.sources.star import read_order_import, read_star, stream_path, table_path
+from martlens.streaming import fact_totals, order_import
 
 
 def customer_year_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +214,36 @@ def append_order_batch(spark: SparkSession, root: str) -> DataFrame:
     return conform.append_order_batch(
         spark, read_order_import(spark, root), table, f"{run}/rejected", f"{run}/classified"
     )
+
+
+def exploration_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write every analysis of the star under root as its own table."""
+    return exploration.exploration_run(spark, read_star(spark, root), new_run_dir(spark, "exploration"))
+
+
+def fact_stream_customer_year_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stream root's sales lines into customer-year totals; return the final totals."""
+    run = new_run_dir(spark, "fact_stream")
+    query = fact_totals.start_customer_year_totals(
+        spark,
+        stream_path(root, "sales_fact"),
+        read_star(spark, root).order_dim,
+        f"{run}/totals",
+        f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return fact_totals.current_totals(spark, f"{run}/totals")
+
+
+def order_import_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream root's raw order batch into the order table; return the appended orders."""
+    run = new_run_dir(spark, "order_stream")
+    query = order_import.start_order_import(
+        spark,
+        stream_path(root, "order_import"),
+        read_star(spark, root).order_dim,
+        f"{run}/decisions",
+        f"{run}/checkpoint",
+    )
+    query.awaitTermination()
+    return order_import.appended_orders(spark, f"{run}/decisions")

@@ -18,6 +18,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path of a table for a file stream source.
+
+    Written as a one-name glob, which a stream source accepts whether the
+    table is a single Parquet file or a folder that later files are added to.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str, path: str | None = None) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(path or table_path(root, name))
