@@ -107,20 +107,22 @@ def parse_long_text(c: str | Column) -> Column:
 def parse_minute_text(c: str | Column) -> Column:
     """Text 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm' to timestamp_ntz, else NULL.
 
-    The date and time must exist on the calendar and clock.
+    The shape is checked once by a pattern; the fields then sit at fixed
+    positions. The date and time must exist on the calendar and clock.
     """
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}))?$"
     text = col(c)
-    part = [F.regexp_extract(text, pattern, i) for i in range(1, 6)]
-    matched = text.rlike(pattern)
-    hour = F.when(part[3] == "", F.lit("0")).otherwise(part[3])
-    minute = F.when(part[4] == "", F.lit("0")).otherwise(part[4])
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?$")
+    with_time = F.char_length(text) == 16
+
+    def field(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
+
     value = F.try_make_timestamp_ntz(
-        part[0].cast("int"),
-        part[1].cast("int"),
-        part[2].cast("int"),
-        hour.cast("int"),
-        minute.cast("int"),
+        field(1, 4),
+        field(6, 2),
+        field(9, 2),
+        F.when(with_time, field(12, 2)).otherwise(F.lit(0)),
+        F.when(with_time, field(15, 2)).otherwise(F.lit(0)),
         F.lit(0),
     )
-    return F.when(matched, value)
+    return F.when(shaped, value)

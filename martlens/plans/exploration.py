@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from martlens.plans import customers, lines, orders, overview, products, quality, shipping
 from martlens.schema import Star
+from martlens.sources.values import literal_rows
 
 SUMMARY_SCHEMA = T.StructType(
     [
@@ -88,4 +89,4 @@ def exploration_run(spark: SparkSession, star: Star, target: str) -> DataFrame:
     cys = store("customer_year_sales", customers.year_totals(star))
     for name, analysis in analyses(cys).items():
         store(name, analysis(star))
-    return spark.createDataFrame(written, SUMMARY_SCHEMA)
+    return literal_rows(spark, written, SUMMARY_SCHEMA)
