@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def page(df: DataFrame, order: Sequence[Column], offset: int = 0, n: int = 3) -> DataFrame:
@@ -64,11 +65,27 @@ def top_per_group(
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n).drop(name)
 
 
-def _split_points(df: DataFrame, value: str, buckets: int) -> list[float]:
-    probe = df.select(F.col(value).cast("double").alias("_q")).where(F.col("_q").isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    points = probe.approxQuantile("_q", probs, 1.0 / (4 * buckets)) if probs else []
-    return sorted({p for p in points if p == p and p not in (float("inf"), float("-inf"))})
+def _quantiles(df: DataFrame, c: F.Column, pieces: int) -> list[float]:
+    """pieces - 1 approximate quantiles of c (as double), NULLs ignored."""
+    if pieces < 2:
+        return []
+    probs = F.array(*(F.lit(i / pieces) for i in range(1, pieces)))
+    accuracy = max(10000, 10 * pieces)
+    (row,) = df.agg(F.percentile_approx(c.cast("double"), probs, accuracy).alias("q")).collect()
+    return [p for p in (row["q"] or []) if p == p and abs(p) != float("inf")]
+
+
+def _bucketize(df: DataFrame, c: str, points: list[float], out: str) -> DataFrame:
+    """Add ``out``: the index of the split interval holding c (NULL for NULL c)."""
+    splits = sorted(set(points))
+    if not splits:
+        return df.withColumn(out, F.when(F.col(c).isNotNull(), F.lit(0)))
+    tmp = f"{out}_in"
+    bucketed = Bucketizer(
+        splits=[float("-inf"), *splits, float("inf")], inputCol=tmp, outputCol=f"{out}_d",
+        handleInvalid="keep",
+    ).transform(df.withColumn(tmp, F.col(c).cast("double")))
+    return bucketed.withColumn(out, F.col(f"{out}_d").cast("int")).drop(tmp, f"{out}_d")
 
 
 def global_row_number(
@@ -82,35 +99,90 @@ def global_row_number(
 
     Equivalent to ``row_number() OVER (ORDER BY value, *tiebreak)`` but without
     gathering the rows in one partition. Split points of ``value`` are taken
-    once with ``approxQuantile`` and frozen as literals; each row falls into a
+    once (one aggregation job) and frozen as literals; each row falls into a
     value bucket, is numbered inside it, and gets the number of rows in all
-    lower buckets added. Split points only affect balance, never the result.
-    Rows equal in ``value`` and ``tiebreak`` get their numbers in any order.
+    lower buckets added from a table of bucket sizes. Split points only affect
+    balance, never the result. Rows equal in ``value`` and ``tiebreak`` get
+    their numbers in any order.
+
+    A value that takes several split points holds a large share of the rows;
+    its rows (and NULLs, when many) are split further by the first tie-break
+    column's quantiles, or by a row hash when there is no tie-break (equal
+    values may then be numbered in any order). So one value holding a third of
+    all rows still spreads over many tasks.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    points = _split_points(df, value, max(1, buckets))
-    splits = [float("-inf"), *points, float("inf")]
-    tagged = df.withColumn("_v", F.col(value).cast("double"))
-    tagged = (
-        Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep")
-        .transform(tagged)
-        .withColumn("_bucket", F.coalesce(F.col("_b").cast("int"), F.lit(-1)))
-        .drop("_v", "_b")
+    buckets = max(1, buckets)
+    v = F.col(value)
+    probs = F.array(*(F.lit(i / buckets) for i in range(1, buckets))) if buckets > 1 else None
+    stats = [F.count(F.lit(1)).alias("n"), F.count_if(v.isNull()).alias("nulls")]
+    if probs is not None:
+        stats.append(F.percentile_approx(v.cast("double"), probs, max(10000, 10 * buckets)).alias("q"))
+    (row,) = df.agg(*stats).collect()
+    points = [p for p in (row["q"] or [])] if probs is not None else []
+    points = [p for p in points if p == p and abs(p) != float("inf")]
+    counts: dict[float, int] = {}
+    for p in points:
+        counts[p] = counts.get(p, 0) + 1
+    hot = sorted(p for p, c in counts.items() if c >= 2)
+    many_nulls = row["n"] > 0 and row["nulls"] * buckets > 2 * row["n"]
+
+    tagged = _bucketize(df, value, points, "_b").withColumn("_b", F.coalesce("_b", F.lit(-1)))
+    pieces = min(buckets, 1024)
+    is_hot = (v.cast("double").isin(hot) if hot else F.lit(False)) | (
+        v.isNull() if many_nulls else F.lit(False)
     )
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    # At most len(splits) + 1 rows: a single-partition window here is cheap.
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+    first = df.schema[tiebreak[0]].dataType if tiebreak else None
+    if not (hot or many_nulls):
+        tagged = tagged.withColumn("_s", F.lit(0))
+    elif first is not None and isinstance(first, numeric):
+        sub_points = _quantiles(df.where(is_hot), F.col(tiebreak[0]), pieces)
+        tagged = _bucketize(tagged, tiebreak[0], sub_points, "_s")
+        tagged = tagged.withColumn(
+            "_s", F.when(is_hot, F.coalesce("_s", F.lit(-1))).otherwise(F.lit(pieces + 1))
+        )
+    elif not tiebreak:
+        spread = F.pmod(F.xxhash64(*df.columns), F.lit(pieces)).cast("int")
+        tagged = tagged.withColumn("_s", F.when(is_hot, spread).otherwise(F.lit(pieces + 1)))
+    else:
+        tagged = tagged.withColumn("_s", F.lit(0))
+
+    sizes = tagged.groupBy("_b", "_s").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per (bucket, sub-bucket) present: at most about twice the bucket
+    # count plus the hot values' pieces, so a single-partition window is cheap.
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+        "_b",
+        "_s",
+        (F.sum("_size").over(Window.orderBy("_b", "_s")) - F.col("_size")).alias("_offset"),
     )
-    order = [F.col(value).asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in tiebreak)]
-    inner = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    order = [v.asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in tiebreak)]
+    inner = F.row_number().over(Window.partitionBy("_b", "_s").orderBy(*order))
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
+        tagged.join(offsets, ["_b", "_s"])
         .withColumn(name, F.col("_offset") + inner)
-        .drop("_bucket", "_offset")
+        .drop("_b", "_s", "_offset")
+    )
+
+
+def group_row_number(
+    df: DataFrame, group: str, order: Sequence[str], name: str = "row_num"
+) -> DataFrame:
+    """``row_number() OVER (PARTITION BY group ORDER BY *order)``, NULLs first.
+
+    Rows are numbered globally by (group, *order) with :func:`global_row_number`
+    and each group's first number is subtracted, so a group holding a large
+    share of the rows is numbered by many tasks instead of one. NULL group
+    values form one group.
+    """
+    numbered = global_row_number(df, group, order, name="_global")
+    starts = numbered.groupBy(F.col(group).alias("_group")).agg(F.min("_global").alias("_start"))
+    return (
+        numbered.join(starts, numbered[group].eqNullSafe(starts["_group"]))
+        .withColumn(name, F.col("_global") - F.col("_start") + 1)
+        .drop("_global", "_group", "_start")
     )
 
 
