@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlens.session import materialize
+
 
 def page(df: DataFrame, order: Sequence[Column], offset: int = 0, n: int = 3) -> DataFrame:
     """Skip ``offset`` rows of the ordering and return the next ``n``."""
@@ -115,6 +117,7 @@ def global_row_number(
     if buckets is None:
         buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, buckets)
+    df = materialize(df)
     v = F.col(value)
     probs = F.array(*(F.lit(i / buckets) for i in range(1, buckets))) if buckets > 1 else None
     stats = [F.count(F.lit(1)).alias("n"), F.count_if(v.isNull()).alias("nulls")]

@@ -4,12 +4,15 @@ customer_year_sales, which six analyses read, is written first and read back,
 so its join and aggregation run once and later plans start from a stored
 table instead of a long lineage. Every other result is written next to it in
 the same run folder; the run's summary lists each table with its row count.
+The analyses are independent Spark jobs, so several are submitted at once and
+share the cluster's cores.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -71,22 +74,23 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
     }
 
 
-def exploration_run(spark: SparkSession, star: Star, target: str) -> DataFrame:
+def exploration_run(spark: SparkSession, star: Star, target: str, parallelism: int = 4) -> DataFrame:
     """Write every analysis of ``star`` under a fresh run folder in ``target``.
 
-    Returns one row per written table: analysis, rows and path.
+    Returns one row per written table: analysis, rows and path. Up to
+    ``parallelism`` analyses run at the same time.
     """
     run = f"{target.rstrip('/')}/{uuid.uuid4().hex}"
-    written = []
 
-    def store(name: str, df: DataFrame) -> DataFrame:
+    def store(name: str, df: DataFrame) -> tuple[str, int, str]:
         path = f"{run}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-        written.append((name, stored.count(), path))
-        return stored
+        return name, spark.read.parquet(path).count(), path
 
-    cys = store("customer_year_sales", customers.year_totals(star))
-    for name, analysis in analyses(cys).items():
-        store(name, analysis(star))
+    first = store("customer_year_sales", customers.year_totals(star))
+    cys = spark.read.parquet(first[2])
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(lambda n=name, a=analysis: store(n, a(star)))
+                   for name, analysis in analyses(cys).items()]
+        written = [first, *(f.result() for f in futures)]
     return literal_rows(spark, written, SUMMARY_SCHEMA)

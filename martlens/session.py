@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are planned for: adaptive execution re-plans joins and
 # partition counts from measured sizes and splits skewed join partitions.
@@ -45,3 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it back.
+
+    Used where a plan is evaluated several times (split points, then sizes,
+    then the result), so an expensive input is not recomputed each time. A
+    reliable checkpoint survives lost executors. Without a checkpoint folder
+    the plan is returned unchanged and recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -59,42 +59,54 @@ DECISION_COLUMNS = [
 ]
 
 
+_PASSED = ["ordid", "order_key", "order_no_text", "order_ts_text", "priority", "received_text"]
+
+
 def _decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide the rows of one order key, oldest arrival first."""
+    """Decide the rows of one order key, oldest arrival first.
+
+    Rows arriving together (same received_at) are one delivery: it is
+    appended once if its copies agree, the key is new and the values convert;
+    any later delivery of an appended key is rejected.
+    """
+    frame = pd.concat(list(frames), ignore_index=True)
+    cols = {c: frame[c].tolist() for c in [*_PASSED, "in_table", "violation"]}
+    order = sorted(range(len(frame)), key=lambda i: cols["received_text"][i])
     appended = bool(state.exists and state.get[0])
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("received_text", kind="stable")
     accepted, reasons = [], []
-    for _, group in rows.groupby("received_text", sort=True):
+    start = 0
+    while start < len(order):
+        stop = start
+        arrival = cols["received_text"][order[start]]
+        while stop < len(order) and cols["received_text"][order[stop]] == arrival:
+            stop += 1
+        rows = order[start:stop]
         values = {
-            tuple(None if pd.isna(v) else v for v in r)
-            for r in group[["order_no_text", "order_ts_text", "priority"]].itertuples(index=False)
+            tuple(None if pd.isna(cols[c][i]) else cols[c][i] for c in ("order_no_text", "order_ts_text", "priority"))
+            for i in rows
         }
         if appended:
             outcome = "key already appended"
         elif len(values) > 1:
             outcome = "conflicting rows for the key"
-        elif bool(group["in_table"].iloc[0]):
+        elif cols["in_table"][rows[0]]:
             outcome = "key already in the order table"
-        elif bool(group["violation"].iloc[0]):
+        elif cols["violation"][rows[0]]:
             outcome = "invalid values"
         else:
             outcome = None
-        for i in range(len(group)):
-            if outcome is None and i == 0:
-                accepted.append(True)
-                reasons.append(None)
-                appended = True
-            else:
-                accepted.append(False)
-                reasons.append(outcome or "repeated delivery")
+        for n, _ in enumerate(rows):
+            take = outcome is None and n == 0
+            accepted.append(take)
+            reasons.append(None if take else (outcome or "repeated delivery"))
+        appended = appended or outcome is None
+        start = stop
     if appended:
         state.update((True,))
-    out = rows.sort_values("received_text", kind="stable")[
-        ["ordid", "order_key", "order_no_text", "order_ts_text", "priority", "received_text"]
-    ].copy()
+    out = {c: [cols[c][i] for i in order] for c in _PASSED}
     out["accepted"] = accepted
     out["reason"] = reasons
-    yield out
+    yield pd.DataFrame(out)
 
 
 def decide_stream(conformed: DataFrame, orders: DataFrame) -> DataFrame:
