@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martlens.functions.columns import MONEY, exact_sum, in_year, measure_sum, percent
 from martlens.operators.ranking import global_row_number, tiles, top_n, top_with_ties
 from martlens.schema import Star
+from martlens.session import materialize
 
 DEFAULT_YEARS = (2009, 2010, 2011, 2012)
 DEFAULT_CUSTOMER = 1000
@@ -197,7 +198,13 @@ def approx_customer_sales_deciles(star: Star, accuracy: int = 10000) -> DataFram
 
 
 def _busiest(counts: DataFrame, n: int) -> DataFrame:
-    return top_with_ties(counts, "_count", n).where(F.col("customer_key").isNotNull()).select("customer_key")
+    """Customers whose count ranks within the first n, ties kept.
+
+    The per-customer counts are stored once: the ranking reads them twice
+    (threshold, then filter), and recounting would scan the fact again.
+    """
+    ranked = top_with_ties(materialize(counts), "_count", n)
+    return ranked.where(F.col("customer_key").isNotNull()).select("customer_key")
 
 
 def busiest_customer_lines(star: Star, n: int = 1) -> DataFrame:
