@@ -170,6 +170,10 @@ def ship_mode_costs(spark: SparkSession, root: str) -> DataFrame:
     return shipping.ship_mode_costs(read_star(spark, root))
 
 
+def ship_mode_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    return shipping.ship_mode_lag_profile(read_star(spark, root))
+
+
 def mode_top_products(spark: SparkSession, root: str) -> DataFrame:
     return shipping.mode_top_products(read_star(spark, root))
 

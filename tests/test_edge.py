@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -69,6 +70,32 @@ def test_ship_mode_costs(star):
     assert got["AIR"]["cost_to_profit"] == pytest.approx(45.0 / 300.0)
 
 
+def test_ship_mode_lag_profile(spark, star):
+    # Two extra shipments: one for an order number that does not exist and
+    # one sent the day before its order was placed.
+    extra = spark.createDataFrame(
+        [(7, 99, "RAIL", dt.datetime(2011, 6, 3)), (8, 1, "truck ", dt.datetime(2008, 12, 31))],
+        star.shipment_dim.schema,
+    )
+    got = {
+        r["ship_mode"]: r
+        for r in shipping.ship_mode_lag_profile(replace(star, shipment_dim=star.shipment_dim.union(extra))).collect()
+    }
+    assert set(got) == {"AIR", "EXPRESS AIR", "TRUCK", "RAIL", None}
+    air = got["AIR"]
+    assert (air["shipments"], air["early"], air["on_time"], air["late"], air["unmatched"]) == (2, 0, 2, 0, 0)
+    assert air["avg_lag_days"] == pytest.approx(1.5)
+    # The repeated order number counts from its earliest date: 366 days, late.
+    assert got["EXPRESS AIR"]["late"] == 1 and got["EXPRESS AIR"]["avg_lag_days"] == pytest.approx(366.0)
+    truck = got["TRUCK"]
+    assert (truck["shipments"], truck["early"], truck["on_time"]) == (2, 1, 1)
+    assert truck["early_pct"] == pytest.approx(50.0)
+    rail = got["RAIL"]
+    assert (rail["shipments"], rail["on_time"], rail["unmatched"]) == (2, 1, 1)
+    assert rail["on_time_pct"] == pytest.approx(100.0)
+    assert got[None]["on_time"] == 1
+
+
 def test_unprofitable_subcategories(star):
     assert [(r[0], r[2]) for r in rows(products.unprofitable_subcategories(star))] == [("Drills", -300.0)]
     cats = {r[0]: r for r in rows(products.category_margins(star))}
