@@ -118,6 +118,10 @@ def order_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_number_gaps(read_star(spark, root))
 
 
+def order_number_gaps_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_number_gaps_by_year(read_star(spark, root))
+
+
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
     return orders.orders_by_year(read_star(spark, root))
 

@@ -174,6 +174,22 @@ def test_number_ranges(star):
     assert rows(orders.order_number_gaps(star)) == [(4, 4)]
 
 
+def test_order_number_gaps_by_year(spark, star):
+    extra = spark.createDataFrame(
+        [
+            (6, 5, dt.datetime(2009, 7, 1), "LOW"),
+            (7, 8, dt.datetime(2009, 12, 31, 23, 59), "LOW"),
+            (8, None, dt.datetime(2010, 2, 1), "LOW"),
+            (9, 8, dt.datetime(2009, 3, 1), "HIGH"),
+        ],
+        star.order_dim.schema,
+    )
+    grown = replace(star, order_dim=star.order_dim.union(extra))
+    # 2009 holds 1, 2, 3, 5, 8; 2010 only 2 (and a NULL); 2011 only 5.
+    assert rows(orders.order_number_gaps_by_year(grown)) == [(2009, 4, 4, 1), (2009, 6, 7, 2)]
+    assert rows(orders.order_number_gaps_by_year(star)) == []
+
+
 def test_histogram(star):
     assert rows(lines.sales_histogram(star)) == [(1, 3000), (1, 2000), (1, 1000), (3, 0), (1, -1000)]
 

@@ -77,6 +77,33 @@ def test_islands_and_gaps_cover_the_range(spark, values):
         assert gp == []
 
 
+@SETTINGS
+@given(
+    pairs=st.lists(
+        st.tuples(st.sampled_from([None, 0, 0, 0, 0, 1, 2]), st.one_of(st.none(), st.integers(-10, 25))),
+        max_size=60,
+    )
+)
+def test_gaps_per_group_stay_inside_each_group(spark, pairs):
+    schema = T.StructType([T.StructField("g", T.LongType()), T.StructField("v", T.LongType())])
+    df = spark.createDataFrame(pairs, schema).repartition(4)
+    expected_islands, expected_gaps = [], []
+    for g in {g for g, _ in pairs}:
+        present = sorted({v for h, v in pairs if h == g and v is not None})
+        expected_islands += [(g, *r) for r in _ranges(present)]
+        if present:
+            missing = sorted(set(range(present[0], present[-1] + 1)) - set(present))
+            expected_gaps += [(g, *r) for r in _ranges(missing)]
+
+    def key(row):
+        return (row[0] is not None, row[0] or 0, row[1])
+
+    got_islands = sorted((tuple(r) for r in islands(df, "v", by=["g"]).collect()), key=key)
+    got_gaps = sorted((tuple(r) for r in gaps(df, "v", by=["g"]).collect()), key=key)
+    assert got_islands == sorted(expected_islands, key=key)
+    assert got_gaps == sorted(expected_gaps, key=key)
+
+
 @SETTINGS
 @given(values=VALUES)
 def test_number_groups_follow_value_minus_row_number(spark, values):
