@@ -74,6 +74,10 @@ def customer_tiles(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_tiles(read_star(spark, root))
 
 
+def customer_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_retention_by_year(read_star(spark, root))
+
+
 def sales_shares(spark: SparkSession, root: str) -> DataFrame:
     return customers.sales_shares(read_star(spark, root))
 

@@ -125,6 +125,43 @@ def customers_only_in_year(star: Star, year: int = 2009, cys: DataFrame | None =
     )
 
 
+def customer_retention_by_year(star: Star) -> DataFrame:
+    """Per order year: active customers, how many also buy the next year, and the share.
+
+    A customer is active in a year when one of its sales lines joins an order
+    of that year. Each line marks its (customer, year) as active and
+    (customer, year - 1) as "buys next year"; one aggregation by (customer,
+    year) then meets both marks, combining map-side, so the lines are read
+    once, shuffled once as distinct pairs, and no self-join is needed. The
+    last year shows no retained customers, as no later year is present. Lines
+    without a customer or order date are left out.
+    """
+    active = (
+        dated_lines(star)
+        .where(F.col("customer_key").isNotNull() & F.col("order_ts").isNotNull())
+        .select("customer_key", F.year("order_ts").alias("year"))
+    )
+    marks = active.select(
+        "customer_key",
+        F.explode(
+            F.array(
+                F.struct(F.col("year").alias("year"), F.lit(True).alias("here"), F.lit(False).alias("later")),
+                F.struct((F.col("year") - 1).alias("year"), F.lit(False).alias("here"), F.lit(True).alias("later")),
+            )
+        ).alias("_m"),
+    ).select("customer_key", "_m.*")
+    per_pair = marks.groupBy("customer_key", "year").agg(
+        F.bool_or("here").alias("_here"), F.bool_or("later").alias("_later")
+    )
+    return (
+        per_pair.where("_here")
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_later").alias("retained"))
+        .select("year", "customers", "retained", percent(F.col("retained"), F.col("customers")).alias("retained_pct"))
+        .orderBy("year")
+    )
+
+
 def sales_shares(star: Star, cys: DataFrame | None = None) -> DataFrame:
     """Each customer-year as a percentage of all sales and of the customer's own.
 
@@ -287,6 +324,17 @@ GROUP BY f.customer_key, year(o.order_ts)
 ORDER BY customer_key NULLS FIRST, year
 """
 
+CUSTOMER_RETENTION_BY_YEAR_SQL = """
+WITH a AS (
+  SELECT DISTINCT f.customer_key, CAST(year(o.order_ts) AS INTEGER) AS year
+  FROM sales_fact f JOIN order_dim o ON f.order_key = o.order_key
+  WHERE f.customer_key IS NOT NULL AND o.order_ts IS NOT NULL)
+SELECT a.year, count(*) AS customers, count(b.customer_key) AS retained,
+       count(b.customer_key) * 100.0 / count(*) AS retained_pct
+FROM a LEFT JOIN a b ON b.customer_key = a.customer_key AND b.year = a.year + 1
+GROUP BY a.year ORDER BY a.year
+"""
+
 CUMULATIVE_SALES_SQL = """
 WITH cys AS (
   SELECT f.customer_key, CAST(year(o.order_ts) AS INTEGER) AS year,

@@ -159,6 +159,18 @@ def test_tiles_with_fewer_rows_than_tiles(star):
     ]
 
 
+def test_customer_retention_by_year(spark, star):
+    # Customer 10 also buys in 2011, skipping 2010: that is not retention.
+    extra = spark.createDataFrame(
+        [(5, 1, 5, 10, Decimal("7"), 0.0, 1.0, 1.0, 1.0, 0.5)], star.sales_fact.schema
+    )
+    grown = replace(star, sales_fact=star.sales_fact.union(extra))
+    got = [tuple(r) for r in customers.customer_retention_by_year(grown).collect()]
+    assert [g[:3] for g in got] == [(2009, 3, 1), (2010, 1, 0), (2011, 2, 0)]
+    assert got[0][3] == pytest.approx(100.0 / 3)
+    assert got[1][3] == 0
+
+
 def test_shares(star):
     got = {(r[0], r[1]): r for r in customers.sales_shares(star).collect()}
     assert got[(20, 2009)]["pct_of_customer"] == pytest.approx(40.0)
