@@ -166,6 +166,10 @@ def category_margins(spark: SparkSession, root: str) -> DataFrame:
     return products.category_margins(read_star(spark, root))
 
 
+def category_year_margins(spark: SparkSession, root: str) -> DataFrame:
+    return products.category_year_margins(read_star(spark, root))
+
+
 def unprofitable_subcategories(spark: SparkSession, root: str) -> DataFrame:
     return products.unprofitable_subcategories(read_star(spark, root))
 

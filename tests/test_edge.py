@@ -96,6 +96,17 @@ def test_ship_mode_lag_profile(spark, star):
     assert got[None]["on_time"] == 1
 
 
+def test_category_year_margins(star):
+    got = [tuple(r) for r in products.category_year_margins(star).collect()]
+    assert [(g[0], g[1]) for g in got] == [(None, 2009), ("Tools", 2009), ("Tools", 2010), ("Tools", 2011)]
+    assert got[0][2:] == (Decimal("-50.0000"), None, None)
+    assert got[1][2] == Decimal("4499.9999") and got[1][3] == pytest.approx(300.0)
+    assert got[1][4] == pytest.approx(300.0 / 4499.9999)
+    assert got[2][2:4] == (Decimal("3000.0000"), -200.0)
+    # Zero sales in a year: the margin is NULL, not an error.
+    assert got[3][2:] == (Decimal("0.0000"), 0.0, None)
+
+
 def test_unprofitable_subcategories(star):
     assert [(r[0], r[2]) for r in rows(products.unprofitable_subcategories(star))] == [("Drills", -300.0)]
     cats = {r[0]: r for r in rows(products.category_margins(star))}
