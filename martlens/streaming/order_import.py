@@ -1,52 +1,32 @@
 """Append raw order rows to the order table as they arrive, once each.
 
 The raw batch is read as a file stream and converted as by
-:func:`martlens.plans.conform.conform_order_import`. Keys already in the order
-table are found by a stream-static join. A stateful operator keyed by order
-key (``applyInPandasWithState``) takes each key's rows in arrival order and
-remembers whether the key was appended, so a later row with that key is
-rejected, also in a later micro-batch or after a restart. Every row leaves
-with a decision and a reason; the file sink's commit log makes each decision
-land exactly once, and the checkpoint lets a restarted stream resume.
+:func:`martlens.plans.conform.conform_order_import`. Each micro-batch is
+decided with DataFrame aggregations: rows sharing an order key and arrival
+time are one delivery; a delivery is appended when its copies agree, its
+values convert, the key is not in the order table and no earlier delivery
+(in this or an earlier micro-batch) appended it. Later deliveries of an
+appended key are rejected.
+
+The work is spread over the cluster: deliveries and keys are found by
+aggregations that combine map-side, and rows meet their delivery's decision
+through an equi-join, so one key holding a large share of the rows is never
+gathered into one task. Keys appended by earlier micro-batches are kept as a
+small table next to the checkpoint. Every output of a micro-batch is written
+under its batch id and overwritten when the batch is replayed after a
+failure, so each decision lands exactly once and a restarted stream resumes.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martlens.plans.conform import conform_order_import
+from martlens.plans.conform import conform_order_import, read_or_empty
 from martlens.schema import ORDER_IMPORT
 
-# Fixed-width text keeps arrival times ordered and exact inside pandas.
-_TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-_DECIDED = T.StructType(
-    [
-        T.StructField("ordid", T.StringType()),
-        T.StructField("order_key", T.LongType()),
-        T.StructField("order_no_text", T.StringType()),
-        T.StructField("order_ts_text", T.StringType()),
-        T.StructField("priority", T.StringType()),
-        T.StructField("received_text", T.StringType()),
-        T.StructField("accepted", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-_STATE = T.StructType([T.StructField("appended", T.BooleanType())])
-
-# The per-key decision runs in Python workers; shipping this module by value
-# lets workers run it without the package installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DECISION_COLUMNS = [
     "ordid",
     "order_key",
@@ -58,89 +38,92 @@ DECISION_COLUMNS = [
     "reason",
 ]
 
-
-_PASSED = ["ordid", "order_key", "order_no_text", "order_ts_text", "priority", "received_text"]
+_APPENDED_KEYS = T.StructType(
+    [T.StructField("order_key", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
 
 
-def _decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide the rows of one order key, oldest arrival first.
+def decide_batch(rows: DataFrame, orders: DataFrame, appended_before: DataFrame) -> DataFrame:
+    """Attach the append decision to every converted row of one micro-batch.
 
-    Rows arriving together (same received_at) are one delivery: it is
-    appended once if its copies agree, the key is new and the values convert;
-    any later delivery of an appended key is rejected.
+    ``rows`` must carry a unique ``_row`` id; ``appended_before`` holds the
+    keys appended by earlier micro-batches.
     """
-    frame = pd.concat(list(frames), ignore_index=True)
-    cols = {c: frame[c].tolist() for c in [*_PASSED, "in_table", "violation"]}
-    order = sorted(range(len(frame)), key=lambda i: cols["received_text"][i])
-    appended = bool(state.exists and state.get[0])
-    accepted, reasons = [], []
-    start = 0
-    while start < len(order):
-        stop = start
-        arrival = cols["received_text"][order[start]]
-        while stop < len(order) and cols["received_text"][order[stop]] == arrival:
-            stop += 1
-        rows = order[start:stop]
-        values = {
-            tuple(None if pd.isna(cols[c][i]) else cols[c][i] for c in ("order_no_text", "order_ts_text", "priority"))
-            for i in rows
-        }
-        if appended:
-            outcome = "key already appended"
-        elif len(values) > 1:
-            outcome = "conflicting rows for the key"
-        elif cols["in_table"][rows[0]]:
-            outcome = "key already in the order table"
-        elif cols["violation"][rows[0]]:
-            outcome = "invalid values"
-        else:
-            outcome = None
-        for n, _ in enumerate(rows):
-            take = outcome is None and n == 0
-            accepted.append(take)
-            reasons.append(None if take else (outcome or "repeated delivery"))
-        appended = appended or outcome is None
-        start = stop
-    if appended:
-        state.update((True,))
-    out = {c: [cols[c][i] for i in order] for c in _PASSED}
-    out["accepted"] = accepted
-    out["reason"] = reasons
-    yield pd.DataFrame(out)
-
-
-def decide_stream(conformed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Attach the append decision to every row of a converted order stream."""
-    known = orders.select("order_key").distinct().withColumn("in_table", F.lit(True))
-    flagged = conformed.join(known, "order_key", "left").select(
-        "ordid",
+    keyed = rows.where(F.col("order_key").isNotNull())
+    deliveries = keyed.groupBy("order_key", "received_at").agg(
+        F.count_distinct(F.struct("order_no", "order_ts", "priority")).alias("_variants"),
+        F.bool_or("violation").alias("_bad"),
+        F.min("_row").alias("_first_row"),
+    )
+    keys = deliveries.select("order_key").distinct()
+    in_table = (
+        orders.select("order_key").join(keys, "order_key", "left_semi").distinct()
+        .withColumn("_in_table", F.lit(True))
+    )
+    before = (
+        appended_before.select("order_key").join(keys, "order_key", "left_semi").distinct()
+        .withColumn("_before", F.lit(True))
+    )
+    own = (
+        F.when(F.col("_before"), "key already appended")
+        .when(F.col("_variants") > 1, "conflicting rows for the key")
+        .when(F.col("_in_table"), "key already in the order table")
+        .when(F.col("_bad"), "invalid values")
+    )
+    judged = (
+        deliveries.join(in_table, "order_key", "left")
+        .join(before, "order_key", "left")
+        .withColumn("_own", own)
+    )
+    first_ok = (
+        judged.where(F.col("_own").isNull())
+        .groupBy("order_key")
+        .agg(F.min("received_at").alias("_first_ok"))
+    )
+    decided_deliveries = judged.join(first_ok, "order_key", "left").select(
         "order_key",
-        F.col("order_no").cast("string").alias("order_no_text"),
-        F.date_format("order_ts", _TS_TEXT).alias("order_ts_text"),
-        "priority",
-        F.date_format("received_at", _TS_TEXT).alias("received_text"),
-        F.coalesce(F.col("in_table"), F.lit(False)).alias("in_table"),
-        "violation",
+        "received_at",
+        "_first_row",
+        F.when(F.col("received_at") > F.col("_first_ok"), F.lit("key already appended"))
+        .when(F.col("received_at") == F.col("_first_ok"), F.lit(None).cast("string"))
+        .otherwise(F.col("_own"))
+        .alias("_delivery_reason"),
+        (F.col("received_at") == F.col("_first_ok")).alias("_appends"),
+    )
+    accepted = F.coalesce(F.col("_appends"), F.lit(False)) & (F.col("_row") == F.col("_first_row"))
+    reason = F.when(accepted, F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.col("_delivery_reason"), F.lit("repeated delivery"))
     )
-    keyed = flagged.where(F.col("order_key").isNotNull()).groupBy("order_key").applyInPandasWithState(
-        _decide, _DECIDED, _STATE, "append", GroupStateTimeout.NoTimeout
+    decided_keyed = keyed.join(decided_deliveries, ["order_key", "received_at"]).select(
+        *DECISION_COLUMNS[:6], accepted.alias("accepted"), reason.alias("reason")
     )
-    unkeyed = flagged.where(F.col("order_key").isNull()).select(
-        *[c for c in _DECIDED.fieldNames() if c not in ("accepted", "reason")],
+    unkeyed = rows.where(F.col("order_key").isNull()).select(
+        *DECISION_COLUMNS[:6],
         F.lit(False).alias("accepted"),
         F.lit("invalid values").alias("reason"),
     )
-    decided = keyed.unionByName(unkeyed)
-    return decided.select(
-        "ordid",
-        "order_key",
-        F.col("order_no_text").cast("bigint").alias("order_no"),
-        F.to_timestamp_ntz("order_ts_text", F.lit(_TS_TEXT)).alias("order_ts"),
-        "priority",
-        F.to_timestamp_ntz("received_text", F.lit(_TS_TEXT)).alias("received_at"),
-        "accepted",
-        "reason",
-    )
+    return decided_keyed.unionByName(unkeyed)
+
+
+def _batch_writer(spark: SparkSession, orders: DataFrame, sink: str, checkpoint: str):
+    base = checkpoint.rstrip("/")
+    work, keys_dir = f"{base}-work", f"{base}-appended-keys"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The batch is stored once with fixed row ids, so a retried task or a
+        # replayed batch decides the same rows the same way.
+        stored = f"{work}/batch_id={batch_id}"
+        batch.withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(stored)
+        rows = spark.read.parquet(stored)
+        earlier = read_or_empty(spark, keys_dir, _APPENDED_KEYS).where(F.col("batch_id") < batch_id)
+        decided = decide_batch(rows, orders, earlier)
+        out = f"{sink.rstrip('/')}/batch_id={batch_id}"
+        decided.write.mode("overwrite").parquet(out)
+        spark.read.parquet(out).where("accepted").select("order_key").write.mode("overwrite").parquet(
+            f"{keys_dir}/batch_id={batch_id}"
+        )
+
+    return write
 
 
 def start_order_import(
@@ -156,12 +139,9 @@ def start_order_import(
     reader = spark.readStream.schema(ORDER_IMPORT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    decided = decide_stream(conform_order_import(reader.parquet(import_path)), orders)
-    writer = (
-        decided.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
+    converted = conform_order_import(reader.parquet(import_path))
+    writer = converted.writeStream.foreachBatch(_batch_writer(spark, orders, sink, checkpoint)).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

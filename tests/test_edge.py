@@ -7,8 +7,10 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import types as T
 
 from martlens.plans import customers, lines, orders, overview, products, shipping
+from martlens.streaming.order_import import decide_batch
 from tests.edge_star import edge_star, empty_star
 
 
@@ -213,6 +215,54 @@ def test_order_number_gaps_by_year(spark, star):
     assert rows(orders.order_number_gaps_by_year(star)) == []
 
 
+def test_stream_decisions_per_delivery(spark):
+    schema = T.StructType(
+        [
+            T.StructField("ordid", T.StringType()),
+            T.StructField("order_key", T.LongType()),
+            T.StructField("order_no", T.LongType()),
+            T.StructField("order_ts", T.TimestampNTZType()),
+            T.StructField("priority", T.StringType()),
+            T.StructField("received_at", T.TimestampNTZType()),
+            T.StructField("violation", T.BooleanType()),
+            T.StructField("_row", T.LongType()),
+        ]
+    )
+    day = dt.datetime(2012, 1, 1)
+    t1, t2, t3 = (dt.datetime(2013, 1, 1, h) for h in (1, 2, 3))
+    rows = spark.createDataFrame(
+        [
+            # key 7: conflicting first delivery, then two agreeing copies, then a late copy
+            ("7", 7, 70, day, "LOW", t1, False, 0),
+            ("7", 7, 71, day, "LOW", t1, False, 1),
+            ("7", 7, 70, day, "LOW", t2, False, 2),
+            (" 7", 7, 70, day, "LOW", t2, False, 3),
+            ("7", 7, 70, day, "LOW", t3, False, 4),
+            # key 1 is already in the order table; key 9 was appended earlier
+            ("1", 1, 10, day, "LOW", t1, False, 5),
+            ("9", 9, 90, day, "LOW", t1, False, 6),
+            # key 8: invalid values; then no key at all
+            ("8", 8, None, None, "LOW", t1, True, 7),
+            ("x", None, 50, day, "LOW", t1, True, 8),
+        ],
+        schema,
+    )
+    orders = spark.createDataFrame([(1,)], "order_key bigint")
+    before = spark.createDataFrame([(9,)], "order_key bigint")
+    got = {r["ordid"] + str(r["received_at"].hour) + str(r["order_no"]): (r["accepted"], r["reason"])
+           for r in decide_batch(rows, orders, before).collect()}
+    assert len(got) == 9
+    assert got["7170"] == (False, "conflicting rows for the key")
+    assert got["7171"] == (False, "conflicting rows for the key")
+    assert got["7270"] == (True, None)
+    assert got[" 7270"] == (False, "repeated delivery")
+    assert got["7370"] == (False, "key already appended")
+    assert got["1110"] == (False, "key already in the order table")
+    assert got["9190"] == (False, "key already appended")
+    assert got["81None"] == (False, "invalid values")
+    assert got["x150"] == (False, "invalid values")
+
+
 def test_histogram(star):
     assert rows(lines.sales_histogram(star)) == [(1, 3000), (1, 2000), (1, 1000), (3, 0), (1, -1000)]
 
