@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from martlens.llm.common import batch_of, read_table, rows, stored, texts
 
 GRAM = 32
 PLACE_BITS = 22
-INDEX_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 16
+INDEX_BYTES = 60_000  # positions then take 16 bits, and three ranks make one number
 SEPARATOR = 0xFF  # never part of UTF-8
 
 
@@ -42,71 +44,109 @@ def _words(data: bytes, order: str) -> np.ndarray:
     return out.astype(np.uint64, copy=False)
 
 
-def stretches(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """(anchor hash, start, size) of the stretches that hold all windows of ``length`` bytes."""
-    block = (1 << PLACE_BITS) - length
-    for base in range(0, len(text) - length + 1, block):
-        part = text[base:base + block + length - 1]
-        word = _words(part, "<")
-        n = len(part) - GRAM + 1
-        gram = np.zeros(n, np.uint64)
-        for k, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)):
-            gram = (gram ^ (gram >> np.uint64(31))) + word[8 * k:8 * k + n] * np.uint64(factor)
-        gram = (gram ^ (gram >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        gram ^= gram >> np.uint64(29)
-        low = gram >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(n, dtype=np.uint64)
-        width, reach = length - GRAM + 1, 1
-        while 2 * reach <= width:
-            low = np.minimum(low[:-reach], low[reach:])
-            reach *= 2
-        if reach < width:
-            low = np.minimum(low[:reach - width], low[width - reach:])
-        place = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
-        start = np.flatnonzero(np.diff(place, prepend=-1))
+def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every window of ``length`` bytes the hash and the place of its anchor."""
+    word = _words(data, "<")
+    n = len(data) - GRAM + 1
+    gram = np.zeros(n, np.uint64)
+    for k, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)):
+        gram ^= gram >> np.uint64(31)
+        gram += word[8 * k:8 * k + n] * np.uint64(factor)
+    gram ^= gram >> np.uint64(32)
+    gram *= np.uint64(0xD6E8FEB86659FD93)
+    low = gram >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | np.arange(n, dtype=np.uint64)
+    width, reach = length - GRAM + 1, 1
+    while 2 * reach <= width:
+        low = np.minimum(low[:-reach], low[reach:])
+        reach *= 2
+    if reach < width:
+        low = np.minimum(low[:reach - width], low[width - reach:])
+    place = (low & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    return gram.view(np.int64), place
+
+
+def stretches(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, start and size of the stretches that hold all windows of ``length`` bytes.
+
+    ``data`` is texts put together, which end at ``ends``; windows that span
+    two texts are left out.
+    """
+    found = [(np.zeros(0, np.int64),) * 3]
+    for base in range(0, len(data) - length + 1, BLOCK_BYTES):
+        gram, place = _anchors(data[base:base + BLOCK_BYTES + length - 1], length)
+        # Windows that start in the last bytes of a text span two texts.
+        at = np.arange(len(place)) + base
+        text = np.searchsorted(ends, at[[0, -1]], side="right")
+        for end in ends[text[0]:text[1] + 1].tolist():
+            place[max(0, end - length + 1 - base):max(0, end - base)] = -1
+        start = np.flatnonzero(np.diff(place, prepend=-2))
         size = np.diff(start, append=len(place)) + length - 1
-        yield from zip(gram[place[start]].view(np.int64).tolist(), (start + base).tolist(), size.tolist())
+        inside = place[start] >= 0
+        start, size = start[inside], size[inside]
+        found.append((gram[place[start]], start + base, size))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
 
+def _ranked(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Sorted positions, each position's rank with ties equal, and whether there are no ties.
 
-def _ranked(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Sorted positions, each position's rank with ties equal, and whether there are no ties."""
-    order = np.argsort(key, kind="stable")
-    new = np.diff(key[order], prepend=key[order[:1]]) != 0
-    rank = np.empty(len(key), np.int64)
-    rank[order] = np.cumsum(new)
-    return order, rank, int(new.sum()) == len(key) - 1
+    ``key`` leaves its lowest ``bits`` free for the position, so plain numbers are sorted.
+    """
+    key = np.sort(key | np.arange(len(key), dtype=np.uint64))
+    order = (key & np.uint64((1 << bits) - 1)).view(np.int64)
+    key >>= np.uint64(bits)
+    rank, place = np.empty(len(key), np.uint64), np.zeros(len(key), np.uint64)
+    np.cumsum(key[1:] != key[:-1], out=place[1:])
+    rank[order] = place
+    return order, rank, int(place[-1:].sum()) >= len(key) - 1
+
+
+def _agreement(a: np.ndarray, b: np.ndarray, ranks: list[tuple[int, int, np.ndarray]], word: np.ndarray) -> np.ndarray:
+    """How many bytes the suffixes at ``a`` and ``b`` agree in."""
+    n, same = len(word), np.zeros(len(a), np.int64)
+    for size, times, rank in reversed(ranks):
+        for _ in range(times):
+            inside = np.maximum(a, b) + same < n
+            x, y = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
+            same += size * (inside & (rank[x] == rank[y]))
+    for size in (4, 2, 1):
+        inside = np.maximum(a, b) + same + size <= n
+        x, y = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
+        cut = np.uint64(64 - 8 * size)
+        same += size * (inside & (word[x] >> cut == word[y] >> cut))
+    return same
 
 
 def repeated_positions(data: bytes, length: int) -> np.ndarray:
     """For every position whether its next ``length`` bytes also start elsewhere in ``data``."""
     n = len(data)
     word = _words(data, ">")
-    order, rank, unique = _ranked(word)
-    ranks, step = [], 8
+    # Suffixes in order: ranks by the first bytes, put together to ranks by several times as many.
+    bits = (n + 1).bit_length()
+    step, joined = (64 - bits) // 8, 64 // bits - 1
+    order, rank, unique = _ranked(word >> np.uint64(64 - 8 * step) << np.uint64(bits), bits)
+    ranks = []
     while not unique:
-        ranks.append((step, rank))
-        after = np.zeros(n, np.int64)
-        after[:max(0, n - step)] = rank[step:] + 1
-        order, rank, unique = _ranked(rank * (n + 1) + after)
-        step *= 2
+        ranks.append((step, joined - 1, rank))
+        key = rank + np.uint64(1)
+        for k in range(1, joined):
+            key <<= np.uint64(bits)
+            key[:max(0, n - k * step)] += rank[k * step:] + np.uint64(1)
+        order, rank, unique = _ranked(key << np.uint64(bits), bits)
+        step *= joined
     # The transform, and the rows at which its runs begin.
     before = np.frombuffer(data, np.uint8).astype(np.int16)[order - 1]
     before[order == 0] = -1
     head = np.flatnonzero(np.diff(before, prepend=-2))
     # Samples: each run head's suffix and how far it agrees with the row above.
-    a, b, same = order[head - 1], order[head], np.zeros(len(head), np.int64)
-    for size, of in reversed(ranks):
-        inside = np.maximum(a, b) + same < n
-        x, y = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
-        same += size * (inside & (of[x] == of[y]))
-    for size in (4, 2, 1):
-        inside = np.maximum(a, b) + same + size <= n
-        x, y = np.minimum(a + same, n - 1), np.minimum(b + same, n - 1)
-        cut = np.uint64(64 - 8 * size)
-        same += size * (inside & (word[x] >> cut == word[y] >> cut))
-    same[head == 0] = 0
+    # Only agreements of ``length`` or more matter, and those show in the ranks.
+    _, _, rank = max((r for r in ranks if r[0] <= length), key=lambda r: r[0], default=(0, 0, np.arange(n)))
+    long = (rank[order[head - 1]] == rank[order[head]]) & (head > 0)
+    same = np.zeros(len(head), np.int64)
+    same[long] = _agreement(order[head[long] - 1], order[head[long]], ranks, word)
     # One pass in text order carries the samples on, a byte shorter at each position.
     sample, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    sample[b], last[b] = same, b
+    sample[order[head]], last[order[head]] = same, order[head]
     last = np.maximum.accumulate(last)
     match = sample[last] - (np.arange(n) - last)
     found = np.zeros(n, bool)
@@ -127,11 +167,13 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [
-                (anchor, xxhash.xxh3_128_digest(text[start:start + size]), doc_id, start, size)
-                for doc_id, text in rows(batch, "doc_id", "text") for anchor, start, size in stretches(text, length)
-            ]
-            yield batch_of(schema, *(zip(*out) if out else [[]] * 5))
+            parts = batch.column("text").to_pylist()
+            data, ends = b"".join(parts), np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+            anchor, start, size = stretches(data, ends, length)
+            text = np.searchsorted(ends, start, side="right")
+            body = [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(start.tolist(), (start + size).tolist())]
+            start -= np.concatenate([[0], ends])[text]
+            yield batch_of(schema, pa.array(anchor), body, batch.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(size.astype(np.int32)))
 
     found = texts(docs).mapInArrow(run, "anchor bigint, body binary, doc_id bigint, start bigint, size int")
     again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
@@ -166,14 +208,15 @@ def _indexed(bodies: DataFrame, length: int) -> DataFrame:
         return batch_of(schema, *(zip(*out) if out else [[]] * 3))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
-        for batch in batches:
-            for anchor, body, text in rows(batch, "anchor", "body", "text"):
-                if anchor != last and size >= INDEX_BYTES:
-                    yield search(held)
-                    held, size = [], 0
-                held.append((body, text))
-                size, last = size + len(text), anchor
+        held, size = [], 0
+        stream = (row for batch in batches for row in rows(batch, "anchor", "body", "text"))
+        for _, group in groupby(stream, lambda row: row[0]):
+            group = [row[1:] for row in group]
+            more = sum(len(text) + 1 for _, text in group)
+            if held and size + more > INDEX_BYTES:
+                yield search(held)
+                held, size = [], 0
+            held, size = held + group, size + more
         if held:
             yield search(held)
 
