@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,9 +42,29 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Just the key and the text as UTF-8 bytes (null: empty), so no other column can clash."""
-    return docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
+def texts(docs: DataFrame, carry: bool = False) -> DataFrame:
+    """Just the id and the text as UTF-8 bytes (null: empty), so no other column can clash.
+
+    ``carry`` adds all columns but the text as one column ``row``.
+    """
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+    return docs.select("doc_id", text, *([F.struct(*(c for c in docs.columns if c != "text")).alias("row")] if carry else []))
+
+
+def with_row(batch: pa.RecordBatch, made: pa.RecordBatch) -> pa.RecordBatch:
+    """``made``, which has one row per row of ``batch``, with the column ``row`` if ``batch`` has it."""
+    return made.append_column("row", batch.column("row")) if "row" in batch.schema.names else made
+
+
+def and_row(types: str, docs: DataFrame) -> T.StructType:
+    """The columns ``types`` and those that ``docs`` carries in ``row``."""
+    return T.StructType(T.StructType.fromDDL(types).fields + [f for f in docs.schema.fields if f.name == "row"])
+
+
+def with_text(docs: DataFrame, result: DataFrame) -> DataFrame:
+    """The columns of ``docs``, taken from the rows of a result that carries them, with its ``kept_text``."""
+    new = {"text": F.col("kept_text").alias("text"), "n_chars": F.length("kept_text").cast("bigint").alias("n_chars")}
+    return result.select(*(new.get(c, F.col("row")[c].alias(c)) for c in docs.columns))
 
 
 def rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm.common import batch_of, read_table, rows, stored, texts
+from martlens.llm.common import and_row, batch_of, read_table, rows, stored, texts, with_row
 
 BLANKS = b" \t\n\v\f\r"
 
@@ -96,7 +96,7 @@ def _batches(docs: DataFrame, n: int) -> list[DataFrame]:
     return [docs.where(F.col("doc_id") > cuts[0]), *inner, docs.where(F.col("doc_id") <= cuts[-1])]
 
 
-def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
+def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: int = 4, carry: bool = False) -> DataFrame:
     """(doc_id, n_lines, n_dropped, kept_text, kept_sha256), one row per document.
 
     Lines are compared without surrounding ASCII blanks and with A-Z in lower
@@ -104,7 +104,8 @@ def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: in
     ``min_docs`` documents stays only in the document with the largest id.
     Null and empty texts are one empty line, which stays. Repeats within the
     keeping document stay too. Rows that share a doc_id count as documents of
-    their own but keep and lose the same lines.
+    their own but keep and lose the same lines. ``carry`` adds the document's
+    other columns as ``row``.
     """
     index = LineRuns(least, min_docs)
     for batch in _batches(docs.select("doc_id", "text"), batches):
@@ -126,13 +127,11 @@ def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: in
                     lines = [x for x, key in zip(lines, _keys(text.lower().split(b"\n"), least)) if key not in gone]
                     text = b"\n".join(lines)
                 out.append((doc_id, n, n - len(lines), text, hashlib.sha256(text).hexdigest()))
-            yield batch_of(schema, *(zip(*out) if out else [[]] * 5))
+            yield with_row(batch, batch_of(schema, *(zip(*out) if out else [[]] * 5)))
 
-    return (
-        texts(docs).join(lost, "doc_id", "left")
-        .mapInArrow(cut, "doc_id bigint, n_lines bigint, n_dropped bigint, kept_text binary, kept_sha256 string")
-        .withColumn("kept_text", F.col("kept_text").cast("string"))
-    )
+    whole = texts(docs, carry).join(lost, "doc_id", "left")
+    types = and_row("doc_id bigint, n_lines bigint, n_dropped bigint, kept_text binary, kept_sha256 string", whole)
+    return whole.mapInArrow(cut, types).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm.common import batch_of, read_table, rows, stored, texts
+from martlens.llm.common import and_row, batch_of, read_table, rows, stored, texts, with_row
 
 GRAM = 32
 PLACE_BITS = 22
@@ -242,7 +242,7 @@ def _counted(bodies: DataFrame, length: int) -> DataFrame:
     return windows.join(again, "window").select("body", "first", (F.col("first") + 1).alias("last"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2000, carry: bool = False) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_text, kept_sha256), one row per document.
 
     Removes every byte covered by a string of ``length`` bytes that also starts
@@ -251,7 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2000) -
     texts shorter than ``length`` stay whole. What remains may begin or end
     within a character; ``kept_text`` shows such bytes as U+FFFD, while the
     counts and the hash are of the bytes. Texts must be valid UTF-8 and doc_id
-    unique.
+    unique. ``carry`` adds the document's other columns as ``row``.
     """
     candidates = stored(_candidates(docs, length))
     distinct = stored(candidates.groupBy("anchor", "body").agg(
@@ -284,10 +284,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, group_rows: int = 2000) -
                     end = max(end, b)
                 left = b"".join(kept) + text[end:]
                 out.append((doc_id, len(text), len(text) - len(left), n_spans, left.decode("utf-8", "replace"), hashlib.sha256(left).hexdigest()))
-            yield batch_of(schema, *(zip(*out) if out else [[]] * 6))
+            yield with_row(batch, batch_of(schema, *(zip(*out) if out else [[]] * 6)))
 
-    return texts(docs).join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_text string, kept_sha256 string")
+    whole = texts(docs, carry).join(spans, "doc_id", "left")
+    return whole.mapInArrow(cut, and_row(
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_text string, kept_sha256 string", whole))
 
 
 def suffix_dedup(spark: SparkSession, root: str) -> DataFrame:
