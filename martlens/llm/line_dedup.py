@@ -111,7 +111,7 @@ def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: in
     for batch in _batches(docs.select("doc_id", "text"), batches):
         index.add(batch)
     lost = (
-        line_hashes(docs, least).join(index.repeated(), "line").where("doc_id < last_doc")
+        line_hashes(docs, least).join(stored(index.repeated()), "line").where("doc_id < last_doc")
         .groupBy("doc_id").agg(F.collect_set("line").alias("lost"))
     )
     schema = pa.schema([("doc_id", pa.int64()), ("n_lines", pa.int64()), ("n_dropped", pa.int64()),
