@@ -142,7 +142,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3, block_rows
     prints = stored(fingerprints(docs, width))
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     groups = connected_components(print_links(stored(distinct), radius, block_rows))
-    found = distinct.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    # Stored, so that the join can split the documents of a frequent fingerprint over tasks.
+    found = stored(distinct.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id")))
     return prints.join(found, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
