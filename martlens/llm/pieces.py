@@ -9,6 +9,7 @@ are written as bytes, so decoding gives back exactly the text.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
@@ -29,10 +30,18 @@ CACHED_WORDS = 1 << 19
 
 
 def load_pieces(path: str) -> list[tuple[str, float]]:
-    """(piece, score) in order of ids from a SentencePiece model file with byte pieces."""
+    """(piece, score) in order of ids from a SentencePiece model file with byte pieces.
+
+    Scores add up over a text, so they must be log-probabilities. Models built
+    by merging pairs have negative ranks instead, all whole numbers; a piece's
+    probability is then taken to fall with its rank, as word frequencies do.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
-    return [("" if special(i) else model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    scores = [model.get_score(i) for i in range(model.get_piece_size())]
+    if all(score <= 0 and score == int(score) for score in scores):
+        scores = [-math.log(2 - score) for score in scores]
+    return [("" if special(i) else model.id_to_piece(i), score) for i, score in enumerate(scores)]
 
 
 class Pieces:
@@ -126,7 +135,10 @@ def decode(encoded: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Pieces(shared.value)
         for batch in batches:
-            texts = [None if ids is None else coder.decode(ids) for (ids,) in rows(batch, "pieces")]
+            # Document by document, as numbers take many times the memory as Python objects.
+            lists = batch.column("pieces")
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+            texts = [coder.decode(ids[a:b].tolist()) if some else None for a, b, some in zip(ends, ends[1:], lists.is_valid().to_pylist())]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
