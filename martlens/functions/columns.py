@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from martlens.schema import MAX_TEXT_LENGTH
 MONEY = "decimal(38,4)"
 # Precision used to sum a float measure exactly at four decimal places.
 EXACT_MEASURE = "decimal(28,4)"
+# Stands for an unknown order date.
+PLACEHOLDER = dt.datetime(1900, 1, 1)
 
 
 def col(c: str | Column) -> Column:
@@ -111,7 +115,7 @@ def parse_minute_text(c: str | Column) -> Column:
     positions. The date and time must exist on the calendar and clock.
     """
     text = col(c)
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?$")
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2})?\z")
     with_time = F.char_length(text) == 16
 
     def field(pos: int, length: int) -> Column:

@@ -11,26 +11,33 @@ the session (see :func:`martlens.session.shared_dir`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlens.plans import conform, customers, lines, orders, overview as overview_plan
 from martlens.plans import exploration, products, quality, shipping, sql_functions
-from martlens.session import new_run_dir
+from martlens.schema import Star
+from martlens.session import new_run_dir, shared_dir, stored
 from martlens.sources.star import read_order_import, read_star, stream_path, table_path
 from martlens.streaming import fact_totals, order_import
 
 
-def customer_year_sales(spark: SparkSession, root: str) -> DataFrame:
+def _with_yearly_sales(spark: SparkSession, root: str) -> tuple[Star, DataFrame]:
+    """The star, and the view customer_year_sales that the yearly analyses read."""
     star = read_star(spark, root)
-    customers.register_customer_year_sales(spark, star)
-    return customers.customer_year_sales(star)
+    return star, customers.register_customer_year_sales(spark, star)
+
+
+def customer_year_sales(spark: SparkSession, root: str) -> DataFrame:
+    _, yearly = _with_yearly_sales(spark, root)
+    return yearly.orderBy(F.col("customer_key").asc_nulls_first(), "year")
 
 
 def cumulative_sales(spark: SparkSession, root: str) -> DataFrame:
-    return customers.cumulative_sales(read_star(spark, root))
+    return customers.cumulative_sales(*_with_yearly_sales(spark, root))
 
 
 def running_sales(spark: SparkSession, root: str) -> DataFrame:
-    return customers.running_sales(read_star(spark, root))
+    return customers.running_sales(*_with_yearly_sales(spark, root))
 
 
 def customers_in_year(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +45,8 @@ def customers_in_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_only_in_year(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customers_only_in_year(read_star(spark, root))
+    star, yearly = _with_yearly_sales(spark, root)
+    return customers.customers_only_in_year(star, cys=yearly)
 
 
 def customer_top_products(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +70,9 @@ def customer_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_line_count(spark: SparkSession, root: str) -> DataFrame:
-    _, count = customers.customer_line_count(read_star(spark, root))
+    """How many lines the customer has; the lines themselves are the view customer_lines."""
+    lines_of, count = customers.customer_line_count(read_star(spark, root))
+    lines_of.createOrReplaceTempView("customer_lines")
     return count
 
 
@@ -79,7 +89,7 @@ def customer_retention_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_shares(spark: SparkSession, root: str) -> DataFrame:
-    return customers.sales_shares(read_star(spark, root))
+    return customers.sales_shares(*_with_yearly_sales(spark, root))
 
 
 def approx_customer_count(spark: SparkSession, root: str) -> DataFrame:
@@ -122,10 +132,6 @@ def order_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_number_gaps(read_star(spark, root))
 
 
-def order_number_gaps_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return orders.order_number_gaps_by_year(read_star(spark, root))
-
-
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
     return orders.orders_by_year(read_star(spark, root))
 
@@ -186,6 +192,10 @@ def ship_mode_lag_profile(spark: SparkSession, root: str) -> DataFrame:
     return shipping.ship_mode_lag_profile(read_star(spark, root))
 
 
+def shipment_backlog_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return shipping.shipment_backlog_by_month(read_star(spark, root))
+
+
 def mode_top_products(spark: SparkSession, root: str) -> DataFrame:
     return shipping.mode_top_products(read_star(spark, root))
 
@@ -211,12 +221,15 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the star under root and publish it under the shared folder."""
-    return quality.load_star(spark, root, new_run_dir(spark, "star"))
+    """Validate the star under root and publish it as ``star`` in the shared folder, in place of the one before."""
+    return quality.load_star(spark, root, f"{shared_dir(spark)}/star")
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
-    return conform.conform_types(read_star(spark, root).order_dim)
+    """Converted order rows; the view conform_types_report has the number of those with a violation."""
+    rows = stored(conform.conform_types(read_star(spark, root).order_dim))
+    rows.agg(F.count_if("violation").alias("violations")).createOrReplaceTempView("conform_types_report")
+    return rows
 
 
 def conform_order_import(spark: SparkSession, root: str) -> DataFrame:
@@ -254,12 +267,9 @@ def fact_stream_customer_year_sales(spark: SparkSession, root: str) -> DataFrame
 def order_import_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream root's raw order batch into the order table; return the appended orders."""
     run = new_run_dir(spark, "order_stream")
+    table = conform.OrderTable(base=table_path(root, "order_dim"), appended=f"{run}/appended")
     query = order_import.start_order_import(
-        spark,
-        stream_path(root, "order_import"),
-        read_star(spark, root).order_dim,
-        f"{run}/decisions",
-        f"{run}/checkpoint",
-    )
+        spark, stream_path(root, "order_import"), table, f"{run}/decisions", f"{run}/checkpoint")
     query.awaitTermination()
+    order_import.finish_order_import(spark, table, f"{run}/decisions", f"{run}/checkpoint")
     return order_import.appended_orders(spark, f"{run}/decisions")

@@ -3,20 +3,18 @@ distributed global row numbers and exact tiles.
 
 None of them sends all rows to one task. Top-N plans as Spark's
 ``TakeOrderedAndProject`` (each task keeps its best n); ties are found by a
-threshold taken from those n rows; global row numbers come from value buckets
-whose sizes are prefix-summed in a table of at most a few thousand rows.
+threshold taken from those n rows; global row numbers come from sorted ranges
+whose sizes are summed up in a table of one row per range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from martlens.session import materialize
+from martlens.session import stored
 
 
 def page(df: DataFrame, order: Sequence[Column], offset: int = 0, n: int = 3) -> DataFrame:
@@ -67,106 +65,37 @@ def top_per_group(
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n).drop(name)
 
 
-def _quantiles(df: DataFrame, c: F.Column, pieces: int) -> list[float]:
-    """pieces - 1 approximate quantiles of c (as double), NULLs ignored."""
-    if pieces < 2:
-        return []
-    probs = F.array(*(F.lit(i / pieces) for i in range(1, pieces)))
-    accuracy = max(10000, 10 * pieces)
-    (row,) = df.agg(F.percentile_approx(c.cast("double"), probs, accuracy).alias("q")).collect()
-    return [p for p in (row["q"] or []) if p == p and abs(p) != float("inf")]
+def _placed(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows in order, with ``_place``: the partition in the upper bits, the row's place in it in the lower 33.
 
-
-def _bucketize(df: DataFrame, c: str, points: list[float], out: str) -> DataFrame:
-    """Add ``out``: the index of the split interval holding c (NULL for NULL c)."""
-    splits = sorted(set(points))
-    if not splits:
-        return df.withColumn(out, F.when(F.col(c).isNotNull(), F.lit(0)))
-    tmp = f"{out}_in"
-    bucketed = Bucketizer(
-        splits=[float("-inf"), *splits, float("inf")], inputCol=tmp, outputCol=f"{out}_d",
-        handleInvalid="keep",
-    ).transform(df.withColumn(tmp, F.col(c).cast("double")))
-    return bucketed.withColumn(out, F.col(f"{out}_d").cast("int")).drop(tmp, f"{out}_d")
+    Values are compared in their own types. Rows are told apart by an id where
+    ``order`` leaves ties, so copies of one value spread over partitions.
+    """
+    rows = stored(df.withColumn("_row", F.monotonically_increasing_id()))
+    by = [*order, "_row"]
+    ranges = rows.repartitionByRange(partitions, *by) if partitions else rows.repartitionByRange(*by)
+    return stored(ranges.sortWithinPartitions(*by).drop("_row").withColumn("_place", F.monotonically_increasing_id()))
 
 
 def global_row_number(
-    df: DataFrame,
-    value: str,
-    tiebreak: Sequence[str] = (),
-    name: str = "row_num",
-    buckets: int | None = None,
+    df: DataFrame, value: str, tiebreak: Sequence[str] = (), name: str = "row_num", partitions: int | None = None
 ) -> DataFrame:
     """Number all rows 1..N by ``value`` ascending (NULLs first), then ``tiebreak``.
 
     Equivalent to ``row_number() OVER (ORDER BY value, *tiebreak)`` but without
-    gathering the rows in one partition. Split points of ``value`` are taken
-    once (one aggregation job) and frozen as literals; each row falls into a
-    value bucket, is numbered inside it, and gets the number of rows in all
-    lower buckets added from a table of bucket sizes. Split points only affect
-    balance, never the result. Rows equal in ``value`` and ``tiebreak`` get
-    their numbers in any order.
-
-    A value that takes several split points holds a large share of the rows;
-    its rows (and NULLs, when many) are split further by the first tie-break
-    column's quantiles, or by a row hash when there is no tie-break (equal
-    values may then be numbered in any order). So one value holding a third of
-    all rows still spreads over many tasks.
+    gathering the rows in one partition: rows are sorted in ranges, and each
+    range starts after the number of rows in those before it. Rows equal in
+    ``value`` and ``tiebreak`` get their numbers in any order.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, buckets)
-    df = materialize(df)
-    v = F.col(value)
-    probs = F.array(*(F.lit(i / buckets) for i in range(1, buckets))) if buckets > 1 else None
-    stats = [F.count(F.lit(1)).alias("n"), F.count_if(v.isNull()).alias("nulls")]
-    if probs is not None:
-        stats.append(F.percentile_approx(v.cast("double"), probs, max(10000, 10 * buckets)).alias("q"))
-    (row,) = df.agg(*stats).collect()
-    points = [p for p in (row["q"] or [])] if probs is not None else []
-    points = [p for p in points if p == p and abs(p) != float("inf")]
-    counts: dict[float, int] = {}
-    for p in points:
-        counts[p] = counts.get(p, 0) + 1
-    hot = sorted(p for p, c in counts.items() if c >= 2)
-    many_nulls = row["n"] > 0 and row["nulls"] * buckets > 2 * row["n"]
-
-    tagged = _bucketize(df, value, points, "_b").withColumn("_b", F.coalesce("_b", F.lit(-1)))
-    pieces = min(buckets, 1024)
-    is_hot = (v.cast("double").isin(hot) if hot else F.lit(False)) | (
-        v.isNull() if many_nulls else F.lit(False)
-    )
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    first = df.schema[tiebreak[0]].dataType if tiebreak else None
-    if not (hot or many_nulls):
-        tagged = tagged.withColumn("_s", F.lit(0))
-    elif first is not None and isinstance(first, numeric):
-        sub_points = _quantiles(df.where(is_hot), F.col(tiebreak[0]), pieces)
-        tagged = _bucketize(tagged, tiebreak[0], sub_points, "_s")
-        tagged = tagged.withColumn(
-            "_s", F.when(is_hot, F.coalesce("_s", F.lit(-1))).otherwise(F.lit(pieces + 1))
-        )
-    elif not tiebreak:
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(pieces)).cast("int")
-        tagged = tagged.withColumn("_s", F.when(is_hot, spread).otherwise(F.lit(pieces + 1)))
-    else:
-        tagged = tagged.withColumn("_s", F.lit(0))
-
-    sizes = tagged.groupBy("_b", "_s").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per (bucket, sub-bucket) present: at most about twice the bucket
-    # count plus the hot values' pieces, so a single-partition window is cheap.
-    offsets = sizes.select(
-        "_b",
-        "_s",
-        (F.sum("_size").over(Window.orderBy("_b", "_s")) - F.col("_size")).alias("_offset"),
-    )
-    order = [v.asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in tiebreak)]
-    inner = F.row_number().over(Window.partitionBy("_b", "_s").orderBy(*order))
+    placed = _placed(df, [value, *tiebreak], partitions).withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition, so a window over all of them and a broadcast are cheap.
+    before = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        tagged.join(offsets, ["_b", "_s"])
-        .withColumn(name, F.col("_offset") + inner)
-        .drop("_b", "_s", "_offset")
+        placed.join(F.broadcast(before), "_part")
+        .withColumn(name, F.col("_before") + place + 1)
+        .drop("_part", "_place", "_before")
     )
 
 

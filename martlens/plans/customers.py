@@ -15,10 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.columns import MONEY, exact_sum, in_year, measure_sum, percent
+from martlens.functions.columns import MONEY, PLACEHOLDER, exact_sum, in_year, measure_sum, percent
 from martlens.operators.ranking import global_row_number, tiles, top_n, top_with_ties
 from martlens.schema import Star
-from martlens.session import materialize
+from martlens.session import stored
 
 DEFAULT_YEARS = (2009, 2010, 2011, 2012)
 DEFAULT_CUSTOMER = 1000
@@ -93,15 +93,15 @@ def running_sales(star: Star, cys: DataFrame | None = None) -> DataFrame:
     return _yearly(star, cys).withColumn("running_sales", F.sum("sales").over(w).cast(MONEY))
 
 
-def customers_in_year(star: Star, year: int = 2009) -> DataFrame:
+def customers_in_year(star: Star, year: int = 2009, cys: DataFrame | None = None) -> DataFrame:
     """The year's customer_year_sales row of every customer active in it.
 
     This is what a test "has a row in that year and none whose *own* year
-    differs" keeps, so it reads only that year's orders.
+    differs" keeps, so it reads only that year's orders, or rows of ``cys``.
     """
     return (
-        year_totals(star, year)
-        .where(F.col("customer_key").isNotNull())
+        (year_totals(star, year) if cys is None else cys)
+        .where(F.col("customer_key").isNotNull() & (F.col("year") == year))
         .orderBy("customer_key")
     )
 
@@ -133,12 +133,12 @@ def customer_retention_by_year(star: Star) -> DataFrame:
     (customer, year - 1) as "buys next year"; one aggregation by (customer,
     year) then meets both marks, combining map-side, so the lines are read
     once, shuffled once as distinct pairs, and no self-join is needed. The
-    last year shows no retained customers, as no later year is present. Lines
-    without a customer or order date are left out.
+    last year's retained customers are not known yet, so they are NULL. Lines
+    without a customer or with a placeholder order date are left out.
     """
     active = (
         dated_lines(star)
-        .where(F.col("customer_key").isNotNull() & F.col("order_ts").isNotNull())
+        .where(F.col("customer_key").isNotNull() & (F.col("order_ts") != PLACEHOLDER))
         .select("customer_key", F.year("order_ts").alias("year"))
     )
     marks = active.select(
@@ -153,10 +153,11 @@ def customer_retention_by_year(star: Star) -> DataFrame:
     per_pair = marks.groupBy("customer_key", "year").agg(
         F.bool_or("here").alias("_here"), F.bool_or("later").alias("_later")
     )
+    counts = per_pair.where("_here").groupBy("year").agg(F.count(F.lit(1)).alias("customers"), F.count_if("_later").alias("_retained"))
+    # One row per year, so a window over all of them is cheap.
+    last = F.max("year").over(Window.partitionBy())
     return (
-        per_pair.where("_here")
-        .groupBy("year")
-        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_later").alias("retained"))
+        counts.withColumn("retained", F.when(F.col("year") < last, F.col("_retained")))
         .select("year", "customers", "retained", percent(F.col("retained"), F.col("customers")).alias("retained_pct"))
         .orderBy("year")
     )
@@ -187,21 +188,20 @@ def sales_shares(star: Star, cys: DataFrame | None = None) -> DataFrame:
     )
 
 
-def lifetime_sales(star: Star) -> DataFrame:
+def lifetime_sales(star: Star, cys: DataFrame | None = None) -> DataFrame:
     """Exact sales per customer over all its dated lines (NULL customer one group)."""
-    return dated_lines(star).groupBy("customer_key").agg(exact_sum("sales").alias("sales"))
+    return (dated_lines(star) if cys is None else cys).groupBy("customer_key").agg(exact_sum("sales").alias("sales"))
 
 
-def customer_tiles(star: Star, n: int = 10) -> DataFrame:
+def customer_tiles(star: Star, n: int = 10, cys: DataFrame | None = None) -> DataFrame:
     """Split customers into n near-equal tiles by lifetime sales; tile 1 spends least.
 
     Customers are ordered by sales (NULL first), then key, and numbered with
     the distributed global row number; tiles follow from the number and the
     customer count exactly as NTILE(n) assigns them.
     """
-    lifetime = lifetime_sales(star)
-    numbered = global_row_number(lifetime, "sales", ["customer_key"])
-    count = lifetime.agg(F.count(F.lit(1)).alias("_n"))
+    numbered = global_row_number(lifetime_sales(star, cys), "sales", ["customer_key"])
+    count = numbered.agg(F.max("row_num").alias("_n"))
     return (
         numbered.crossJoin(F.broadcast(count))
         .select("customer_key", "sales", tiles(F.col("row_num"), F.col("_n"), n).alias("tile"))
@@ -216,7 +216,7 @@ def approx_customer_count(star: Star, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_customer_sales_deciles(star: Star, accuracy: int = 10000) -> DataFrame:
+def approx_customer_sales_deciles(star: Star, accuracy: int = 10000, cys: DataFrame | None = None) -> DataFrame:
     """Approximate decile cut-offs 1..9 of customer lifetime sales.
 
     The quantile sketch has rank error at most N / accuracy; customers with
@@ -224,7 +224,7 @@ def approx_customer_sales_deciles(star: Star, accuracy: int = 10000) -> DataFram
     """
     probs = F.array(*(F.lit(d / 10) for d in range(1, 10)))
     sketch = (
-        lifetime_sales(star)
+        lifetime_sales(star, cys)
         .where(F.col("sales").isNotNull())
         .agg(F.percentile_approx("sales", probs, accuracy).alias("_cuts"))
     )
@@ -235,26 +235,23 @@ def approx_customer_sales_deciles(star: Star, accuracy: int = 10000) -> DataFram
 
 
 def _busiest(counts: DataFrame, n: int) -> DataFrame:
-    """Customers whose count ranks within the first n, ties kept.
-
-    The per-customer counts are stored once: the ranking reads them twice
-    (threshold, then filter), and recounting would scan the fact again.
-    """
-    ranked = top_with_ties(materialize(counts), "_count", n)
+    """Customers whose count ranks within the first n, ties kept."""
+    ranked = top_with_ties(counts, "_count", n)
     return ranked.where(F.col("customer_key").isNotNull()).select("customer_key")
 
 
 def busiest_customer_lines(star: Star, n: int = 1) -> DataFrame:
     """Every sales line of the customers tied for the most lines (repeats kept)."""
     fact = star.sales_fact
-    counts = fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_count"))
+    # The ranking reads the counts twice, for its threshold and to filter.
+    counts = stored(fact.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_count")))
     chosen = _busiest(counts, n)
     return fact.join(chosen, "customer_key", "left_semi").select("customer_key", "order_key")
 
 
 def busiest_customer_orders(star: Star, n: int = 1) -> DataFrame:
     """Distinct orders of the customers tied for the most distinct orders."""
-    pairs = (
+    pairs = stored(
         star.sales_fact.select("customer_key", "order_key")
         .where(F.col("customer_key").isNotNull() & F.col("order_key").isNotNull())
         .distinct()
@@ -328,9 +325,10 @@ CUSTOMER_RETENTION_BY_YEAR_SQL = """
 WITH a AS (
   SELECT DISTINCT f.customer_key, CAST(year(o.order_ts) AS INTEGER) AS year
   FROM sales_fact f JOIN order_dim o ON f.order_key = o.order_key
-  WHERE f.customer_key IS NOT NULL AND o.order_ts IS NOT NULL)
-SELECT a.year, count(*) AS customers, count(b.customer_key) AS retained,
-       count(b.customer_key) * 100.0 / count(*) AS retained_pct
+  WHERE f.customer_key IS NOT NULL AND o.order_ts <> TIMESTAMP '1900-01-01 00:00:00')
+SELECT a.year, count(*) AS customers,
+       CASE WHEN a.year < (SELECT max(year) FROM a) THEN count(b.customer_key) END AS retained,
+       CASE WHEN a.year < (SELECT max(year) FROM a) THEN count(b.customer_key) * 100.0 / count(*) END AS retained_pct
 FROM a LEFT JOIN a b ON b.customer_key = a.customer_key AND b.year = a.year + 1
 GROUP BY a.year ORDER BY a.year
 """

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martlens.plans import customers, lines, orders, overview, products, quality, shipping
+from martlens.plans import conform, customers, lines, orders, overview, products, quality, shipping
 from martlens.schema import Star
 from martlens.sources.values import literal_rows
 
@@ -41,7 +41,10 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "largest_orders_with_ties": lines.largest_orders_with_ties,
         "shipping_lag": shipping.shipping_lag,
         "ship_mode_costs": shipping.ship_mode_costs,
+        "ship_mode_lag_profile": shipping.ship_mode_lag_profile,
+        "shipment_backlog_by_month": shipping.shipment_backlog_by_month,
         "category_margins": products.category_margins,
+        "category_year_margins": products.category_year_margins,
         "unprofitable_subcategories": products.unprofitable_subcategories,
         "days_without_orders": orders.days_without_orders,
         "calendar_gaps": orders.calendar_gaps,
@@ -50,14 +53,17 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "priority_order_totals": lines.priority_order_totals,
         "cumulative_sales": lambda star: customers.cumulative_sales(star, cys),
         "running_sales": lambda star: customers.running_sales(star, cys),
-        "customers_in_year": customers.customers_in_year,
+        "customers_in_year": lambda star: customers.customers_in_year(star, cys=cys),
         "customers_only_in_year": lambda star: customers.customers_only_in_year(star, cys=cys),
         "customer_top_products": customers.customer_top_products,
         "mode_top_products": shipping.mode_top_products,
         "top_products_per_mode": shipping.top_products_per_mode,
         "orders_by_year": orders.orders_by_year,
         "customer_lines_by_year": customers.customer_lines_by_year,
-        "customer_tiles": customers.customer_tiles,
+        "customer_tiles": lambda star: customers.customer_tiles(star, cys=cys),
+        "approx_customer_count": customers.approx_customer_count,
+        "approx_customer_sales_deciles": lambda star: customers.approx_customer_sales_deciles(star, cys=cys),
+        "customer_retention_by_year": customers.customer_retention_by_year,
         "sales_shares": lambda star: customers.sales_shares(star, cys),
         "order_number_groups": orders.order_number_groups,
         "order_number_islands": orders.order_number_islands,
@@ -68,6 +74,7 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "order_profitability": lines.order_profitability,
         "most_profitable_products": lines.most_profitable_products,
         "priority_shares": orders.priority_shares,
+        "conform_types": lambda star: conform.conform_types(star.order_dim),
         "check_columns": quality.check_columns,
         "check_primary_key": quality.check_primary_key,
         "check_foreign_key": quality.check_foreign_key,

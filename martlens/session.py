@@ -32,13 +32,16 @@ def build_session(app: str = "martlens", master: str | None = None, shuffle_part
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for written intermediate and published tables.
+    """The folder for stored intermediates and published tables, which all executors share.
 
-    The checkpoint folder the cluster names; without one, the SQL warehouse.
+    The checkpoint folder that the cluster names. Only a session whose
+    executors run in this process may go without one; it uses the SQL warehouse.
     """
-    folder = spark.sparkContext.getCheckpointDir()
-    if folder:
+    sc = spark.sparkContext
+    if folder := sc.getCheckpointDir():
         return folder.rstrip("/")
+    if sc.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -47,14 +50,11 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and read it back.
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
 
-    Used where a plan is evaluated several times (split points, then sizes,
-    then the result), so an expensive input is not recomputed each time. A
-    reliable checkpoint survives lost executors. Without a checkpoint folder
-    the plan is returned unchanged and recomputed.
+    For results that are read several times; the files outlive lost executors.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    path = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

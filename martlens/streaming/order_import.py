@@ -1,31 +1,36 @@
 """Append raw order rows to the order table as they arrive, once each.
 
 The raw batch is read as a file stream and converted as by
-:func:`martlens.plans.conform.conform_order_import`. Each micro-batch is
-decided with DataFrame aggregations: rows sharing an order key and arrival
-time are one delivery; a delivery is appended when its copies agree, its
-values convert, the key is not in the order table and no earlier delivery
-(in this or an earlier micro-batch) appended it. Later deliveries of an
-appended key are rejected.
-
-The work is spread over the cluster: deliveries and keys are found by
-aggregations that combine map-side, and rows meet their delivery's decision
-through an equi-join, so one key holding a large share of the rows is never
-gathered into one task. Keys appended by earlier micro-batches are kept as a
-small table next to the checkpoint. Every output of a micro-batch is written
-under its batch id and overwritten when the batch is replayed after a
-failure, so each decision lands exactly once and a restarted stream resumes.
+:func:`martlens.plans.conform.conform_order_import`. Rows sharing an order key
+and arrival time are one delivery; a delivery is appended when its copies
+agree, its values convert and the order table does not hold its key yet. Later
+deliveries of an appended key are rejected.
+
+A delivery may be spread over files. Rows must arrive in order of
+``received_at``, so a micro-batch holds back those with the latest time it has
+seen, and the next one decides them. :func:`finish_order_import` decides what is
+held back once no more files will come. The result is therefore the same however
+the rows are divided into files and micro-batches.
+
+Deliveries and keys are found by aggregations that combine map-side, and rows
+meet their delivery's decision through an equi-join, so one key holding a large
+share of the rows is never gathered into one task. Every output of a
+micro-batch is written under its batch id and overwritten when the batch is
+replayed after a failure, so each decision lands exactly once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martlens.plans.conform import conform_order_import, read_or_empty
-from martlens.schema import ORDER_IMPORT
+from martlens.plans.conform import ORDER_FIELDS, OrderTable, conform_order_import, read_or_empty
+from martlens.schema import ORDER_DIM, ORDER_IMPORT
+from martlens.session import stored
 
 DECISION_COLUMNS = [
     "ordid",
@@ -38,16 +43,20 @@ DECISION_COLUMNS = [
     "reason",
 ]
 
-_APPENDED_KEYS = T.StructType(
-    [T.StructField("order_key", T.LongType()), T.StructField("batch_id", T.LongType())]
+CONVERTED = T.StructType(
+    [
+        T.StructField("ordid", T.StringType()),
+        *ORDER_DIM.fields,
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("violation", T.BooleanType()),
+    ]
 )
 
 
-def decide_batch(rows: DataFrame, orders: DataFrame, appended_before: DataFrame) -> DataFrame:
-    """Attach the append decision to every converted row of one micro-batch.
+def decide_batch(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Attach the append decision to every converted row of whole deliveries.
 
-    ``rows`` must carry a unique ``_row`` id; ``appended_before`` holds the
-    keys appended by earlier micro-batches.
+    ``rows`` must carry a unique ``_row`` id; ``orders`` is the order table.
     """
     keyed = rows.where(F.col("order_key").isNotNull())
     deliveries = keyed.groupBy("order_key", "received_at").agg(
@@ -55,73 +64,62 @@ def decide_batch(rows: DataFrame, orders: DataFrame, appended_before: DataFrame)
         F.bool_or("violation").alias("_bad"),
         F.min("_row").alias("_first_row"),
     )
-    keys = deliveries.select("order_key").distinct()
     in_table = (
-        orders.select("order_key").join(keys, "order_key", "left_semi").distinct()
+        orders.select("order_key").join(deliveries.select("order_key"), "order_key", "left_semi").distinct()
         .withColumn("_in_table", F.lit(True))
     )
-    before = (
-        appended_before.select("order_key").join(keys, "order_key", "left_semi").distinct()
-        .withColumn("_before", F.lit(True))
-    )
+    present = "key already in the order table"
     own = (
-        F.when(F.col("_before"), "key already appended")
+        F.when(F.col("_in_table"), present)
         .when(F.col("_variants") > 1, "conflicting rows for the key")
-        .when(F.col("_in_table"), "key already in the order table")
         .when(F.col("_bad"), "invalid values")
     )
-    judged = (
-        deliveries.join(in_table, "order_key", "left")
-        .join(before, "order_key", "left")
-        .withColumn("_own", own)
-    )
-    first_ok = (
-        judged.where(F.col("_own").isNull())
-        .groupBy("order_key")
-        .agg(F.min("received_at").alias("_first_ok"))
-    )
-    decided_deliveries = judged.join(first_ok, "order_key", "left").select(
+    judged = deliveries.join(in_table, "order_key", "left").withColumn("_own", own)
+    first_ok = judged.where(F.col("_own").isNull()).groupBy("order_key").agg(F.min("received_at").alias("_first_ok"))
+    decided = judged.join(first_ok, "order_key", "left").select(
         "order_key",
         "received_at",
         "_first_row",
-        F.when(F.col("received_at") > F.col("_first_ok"), F.lit("key already appended"))
-        .when(F.col("received_at") == F.col("_first_ok"), F.lit(None).cast("string"))
-        .otherwise(F.col("_own"))
-        .alias("_delivery_reason"),
-        (F.col("received_at") == F.col("_first_ok")).alias("_appends"),
-    )
-    accepted = F.coalesce(F.col("_appends"), F.lit(False)) & (F.col("_row") == F.col("_first_row"))
-    reason = F.when(accepted, F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.col("_delivery_reason"), F.lit("repeated delivery"))
-    )
-    decided_keyed = keyed.join(decided_deliveries, ["order_key", "received_at"]).select(
-        *DECISION_COLUMNS[:6], accepted.alias("accepted"), reason.alias("reason")
+        F.when(F.col("received_at") > F.col("_first_ok"), present).otherwise(F.col("_own")).alias("_reason"),
     )
+    accepted = F.col("_reason").isNull() & (F.col("_row") == F.col("_first_row"))
+    reason = F.when(~accepted, F.coalesce("_reason", F.lit("repeated delivery")))
     unkeyed = rows.where(F.col("order_key").isNull()).select(
-        *DECISION_COLUMNS[:6],
-        F.lit(False).alias("accepted"),
-        F.lit("invalid values").alias("reason"),
+        *DECISION_COLUMNS[:6], F.lit(False).alias("accepted"), F.lit("invalid values").alias("reason")
+    )
+    return (
+        keyed.join(decided, ["order_key", "received_at"])
+        .select(*DECISION_COLUMNS[:6], accepted.alias("accepted"), reason.alias("reason"))
+        .unionByName(unkeyed)
     )
-    return decided_keyed.unionByName(unkeyed)
 
 
-def _batch_writer(spark: SparkSession, orders: DataFrame, sink: str, checkpoint: str):
-    base = checkpoint.rstrip("/")
-    work, keys_dir = f"{base}-work", f"{base}-appended-keys"
+def _settle(rows: DataFrame, table: OrderTable, sink: str, checkpoint: str, step: str) -> None:
+    """Write the decisions on ``rows`` and append the accepted orders to the table.
+
+    A repeated step replaces what it wrote before, and does not count it as present.
+    """
+    spark = rows.sparkSession
+    own = f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}/{step}"
+    others = table.read(spark, leave_out=f"/{own}/")
+    decide_batch(rows, others).write.mode("overwrite").parquet(f"{sink}/{step}")
+    accepted = spark.read.parquet(f"{sink}/{step}").where("accepted").select(*ORDER_FIELDS)
+    accepted.write.mode("overwrite").parquet(f"{table.appended}/{own}")
 
+
+def _held(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The rows that a micro-batch held back."""
+    return read_or_empty(spark, f"{checkpoint}-held/batch-{batch_id}", CONVERTED)
+
+
+def _batch_writer(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch is stored once with fixed row ids, so a retried task or a
-        # replayed batch decides the same rows the same way.
-        stored = f"{work}/batch_id={batch_id}"
-        batch.withColumn("_row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(stored)
-        rows = spark.read.parquet(stored)
-        earlier = read_or_empty(spark, keys_dir, _APPENDED_KEYS).where(F.col("batch_id") < batch_id)
-        decided = decide_batch(rows, orders, earlier)
-        out = f"{sink.rstrip('/')}/batch_id={batch_id}"
-        decided.write.mode("overwrite").parquet(out)
-        spark.read.parquet(out).where("accepted").select("order_key").write.mode("overwrite").parquet(
-            f"{keys_dir}/batch_id={batch_id}"
-        )
+        # Stored once with fixed row ids, so a retried task decides the same rows the same way.
+        rows = stored(_held(spark, checkpoint, batch_id - 1).unionByName(batch).withColumn("_row", F.monotonically_increasing_id()))
+        newest = rows.agg(F.max("received_at")).first()[0]
+        late = F.col("received_at") == F.lit(newest).cast("timestamp_ntz")
+        _settle(rows.where(~late), table, sink, checkpoint, f"batch-{batch_id}")
+        rows.where(late).drop("_row").write.mode("overwrite").parquet(f"{checkpoint}-held/batch-{batch_id}")
 
     return write
 
@@ -129,39 +127,48 @@ def _batch_writer(spark: SparkSession, orders: DataFrame, sink: str, checkpoint:
 def start_order_import(
     spark: SparkSession,
     import_path: str,
-    orders: DataFrame,
+    table: OrderTable,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream of raw order files into the decisions table ``sink``."""
-    reader = spark.readStream.schema(ORDER_IMPORT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    """Start the stream of raw order files into ``table``, with all decisions under ``sink``."""
+    reader = spark.readStream.schema(ORDER_IMPORT).option("maxFilesPerTrigger", max_files_per_trigger)
     converted = conform_order_import(reader.parquet(import_path))
-    writer = converted.writeStream.foreachBatch(_batch_writer(spark, orders, sink, checkpoint)).option(
+    writer = converted.writeStream.foreachBatch(_batch_writer(spark, table, sink, checkpoint)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def finish_order_import(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str) -> None:
+    """Decide the rows that the last micro-batch held back, once no more files will come."""
+    held = read_or_empty(spark, f"{checkpoint}-held", CONVERTED)
+    if held.isEmpty():
+        return
+    # Every micro-batch takes up what the one before held back, so only the last one's rows are open.
+    held = held.withColumn("_batch", F.regexp_extract("_metadata.file_path", r"batch-(\d+)/", 1).cast("int"))
+    rows = held.join(F.broadcast(held.agg(F.max("_batch").alias("_batch"))), "_batch").drop("_batch")
+    _settle(stored(rows.withColumn("_row", F.monotonically_increasing_id())), table, sink, checkpoint, "last")
+
+
+def decisions(spark: SparkSession, sink: str) -> DataFrame:
+    """Every decided row, with the reason where it was not appended."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(sink)
+
+
 def appended_orders(spark: SparkSession, sink: str) -> DataFrame:
     """Orders the stream appended, one per key, in arrival order."""
     return (
-        spark.read.parquet(sink)
+        decisions(spark, sink)
         .where("accepted")
         .select("order_key", "order_no", "order_ts", "priority", "received_at")
         .orderBy("received_at", "order_key")
     )
 
 
-def rejected_orders(spark: SparkSession, sink: str) -> DataFrame:
-    """Rows the stream did not append, with the reason."""
-    return spark.read.parquet(sink).where("NOT accepted")
-
-
 ORDER_IMPORT_STREAM_SQL = r"""
 WITH p AS (
   SELECT order_priority, received_at,

@@ -179,9 +179,9 @@ def test_customer_retention_by_year(spark, star):
     )
     grown = replace(star, sales_fact=star.sales_fact.union(extra))
     got = [tuple(r) for r in customers.customer_retention_by_year(grown).collect()]
-    assert [g[:3] for g in got] == [(2009, 3, 1), (2010, 1, 0), (2011, 2, 0)]
+    assert [g[:3] for g in got] == [(2009, 3, 1), (2010, 1, 0), (2011, 2, None)]
     assert got[0][3] == pytest.approx(100.0 / 3)
-    assert got[1][3] == 0
+    assert got[1][3] == 0 and got[2][3] is None
 
 
 def test_shares(star):
@@ -199,20 +199,26 @@ def test_number_ranges(star):
     assert rows(orders.order_number_gaps(star)) == [(4, 4)]
 
 
-def test_order_number_gaps_by_year(spark, star):
-    extra = spark.createDataFrame(
+def test_shipment_backlog_by_month(spark, star):
+    day = dt.datetime
+    placed = spark.createDataFrame(
         [
-            (6, 5, dt.datetime(2009, 7, 1), "LOW"),
-            (7, 8, dt.datetime(2009, 12, 31, 23, 59), "LOW"),
-            (8, None, dt.datetime(2010, 2, 1), "LOW"),
-            (9, 8, dt.datetime(2009, 3, 1), "HIGH"),
+            (1, 1, day(2009, 1, 31, 12), None), (2, 1, day(2009, 2, 3), None), (3, 2, day(2009, 1, 5), None),
+            (4, 3, day(2009, 1, 5), None), (5, 4, day(1900, 1, 1), None), (6, 4, day(2009, 2, 1), None),
+            (7, 5, day(1900, 1, 1), None), (8, None, day(2009, 1, 1), None),
         ],
         star.order_dim.schema,
     )
-    grown = replace(star, order_dim=star.order_dim.union(extra))
-    # 2009 holds 1, 2, 3, 5, 8; 2010 only 2 (and a NULL); 2011 only 5.
-    assert rows(orders.order_number_gaps_by_year(grown)) == [(2009, 4, 4, 1), (2009, 6, 7, 2)]
-    assert rows(orders.order_number_gaps_by_year(star)) == []
+    ships = spark.createDataFrame(
+        [(1, 1, None, day(2009, 2, 1)), (2, 2, None, day(2009, 1, 31, 23, 59)), (3, 3, None, None), (4, 4, None, day(2009, 1, 1)), (5, 9, None, day(2009, 1, 1))],
+        star.shipment_dim.schema,
+    )
+    got = rows(shipping.shipment_backlog_by_month(replace(star, order_dim=placed, shipment_dim=ships)))
+    assert got == [(d("2009-01-01"), 3, 2), (d("2009-02-01"), 1, 0)]
+
+
+def test_dates_without_separators(star):
+    assert rows(orders.calendar_gaps(star, "20090101", "20090105")) == rows(orders.calendar_gaps(star, "2009-01-01", "2009-01-05"))
 
 
 def test_stream_decisions_per_delivery(spark):
@@ -238,7 +244,7 @@ def test_stream_decisions_per_delivery(spark):
             ("7", 7, 70, day, "LOW", t2, False, 2),
             (" 7", 7, 70, day, "LOW", t2, False, 3),
             ("7", 7, 70, day, "LOW", t3, False, 4),
-            # key 1 is already in the order table; key 9 was appended earlier
+            # keys 1 and 9 are already in the order table
             ("1", 1, 10, day, "LOW", t1, False, 5),
             ("9", 9, 90, day, "LOW", t1, False, 6),
             # key 8: invalid values; then no key at all
@@ -247,18 +253,17 @@ def test_stream_decisions_per_delivery(spark):
         ],
         schema,
     )
-    orders = spark.createDataFrame([(1,)], "order_key bigint")
-    before = spark.createDataFrame([(9,)], "order_key bigint")
+    orders = spark.createDataFrame([(1,), (9,)], "order_key bigint")
     got = {r["ordid"] + str(r["received_at"].hour) + str(r["order_no"]): (r["accepted"], r["reason"])
-           for r in decide_batch(rows, orders, before).collect()}
+           for r in decide_batch(rows, orders).collect()}
     assert len(got) == 9
     assert got["7170"] == (False, "conflicting rows for the key")
     assert got["7171"] == (False, "conflicting rows for the key")
     assert got["7270"] == (True, None)
     assert got[" 7270"] == (False, "repeated delivery")
-    assert got["7370"] == (False, "key already appended")
+    assert got["7370"] == (False, "key already in the order table")
     assert got["1110"] == (False, "key already in the order table")
-    assert got["9190"] == (False, "key already appended")
+    assert got["9190"] == (False, "key already in the order table")
     assert got["81None"] == (False, "invalid values")
     assert got["x150"] == (False, "invalid values")
 

@@ -5,19 +5,18 @@ Generated inputs carry NULLs, repeated values and negative numbers.
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlens.operators.ranking import global_row_number, tiles, top_with_ties
+from martlens.operators.ranking import _placed, global_row_number, group_row_number, tiles, top_with_ties
 from martlens.operators.sequences import gaps, islands, number_groups
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 VALUES = st.lists(st.one_of(st.none(), st.integers(-30, 60)), min_size=0, max_size=60)
+BEYOND_DOUBLES = 1 << 60
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
 
 
@@ -36,9 +35,9 @@ def ntile(n_rows: int, n: int) -> list[int]:
 
 
 @SETTINGS
-@given(values=VALUES, buckets=st.integers(1, 9))
-def test_global_row_number_is_a_total_order(spark, values, buckets):
-    got = global_row_number(frame(spark, values), "v", ["id"], buckets=buckets).collect()
+@given(values=VALUES, partitions=st.integers(1, 9))
+def test_global_row_number_is_a_total_order(spark, values, partitions):
+    got = global_row_number(frame(spark, values), "v", ["id"], partitions=partitions).collect()
     expected = sorted(enumerate(values), key=lambda p: (p[1] is not None, p[1] or 0, p[0]))
     assert sorted((r["row_num"], r["id"]) for r in got) == [(i + 1, p[0]) for i, p in enumerate(expected)]
 
@@ -130,18 +129,24 @@ def test_top_with_ties_equals_rank(spark, values, n):
     assert got == sorted(i for i, r in rank.items() if r <= n)
 
 
-def test_row_number_splits_a_hot_value(spark):
-    values = [7] * 300 + list(range(100))
-    got = global_row_number(frame(spark, values), "v", ["id"], buckets=8).collect()
-    assert sorted(r["row_num"] for r in got) == list(range(1, len(values) + 1))
-    assert not math.isnan(float(len(got)))
+def test_numbers_beyond_the_precision_of_doubles(spark):
+    values = [BEYOND_DOUBLES + i for i in range(1000)]
+    df = frame(spark, values + values)
+    assert [tuple(r) for r in islands(df, "v").collect()] == [(values[0], values[-1])]
+    assert gaps(df, "v").count() == 0
+    assert {r["row_num"] for r in group_row_number(df, "v", ["id"]).collect()} == {1, 2}
+
+
+def test_copies_of_a_value_spread_over_partitions(spark):
+    df = spark.createDataFrame([(7,)] * 3000 + [(i,) for i in range(1000)], "v bigint").repartition(5)
+    placed = _placed(df, ["v"], 8).where("v = 7").select(F.shiftright("_place", 33)).distinct()
+    assert placed.count() >= 4
+    assert sorted(r["row_num"] for r in global_row_number(df, "v", partitions=8).collect()) == list(range(1, 4001))
 
 
 @SETTINGS
 @given(groups=st.lists(st.one_of(st.none(), st.integers(0, 4)), max_size=50))
 def test_group_row_number_equals_partitioned_row_number(spark, groups):
-    from martlens.operators.ranking import group_row_number
-
     df = spark.createDataFrame(list(enumerate(groups)), SCHEMA)
     got = sorted((r["id"], r["row_num"]) for r in group_row_number(df, "v", ["id"]).collect())
     expected, seen = [], {}
