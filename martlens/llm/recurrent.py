@@ -14,6 +14,7 @@ import numpy as np
 
 LANES = 128
 STEPS = 32
+AT_ONCE = 8
 
 
 def lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,54 +52,86 @@ class Network:
         self.weights = [small(n, 3 * hidden), small(hidden, 3 * hidden), small(hidden, n) * 0, np.log(share).astype(np.float32)]
         self.moments = [np.zeros_like(w) for w in self.weights * 2]
         self.updates = 0
+        self.held: dict[str, np.ndarray] = {}
+
+    def _space(self, name: str, *shape: int) -> np.ndarray:
+        """An array that keeps its memory from call to call; getting new memory costs as much as the arithmetic."""
+        size = int(np.prod(shape))
+        if name not in self.held or self.held[name].size < size:
+            self.held[name] = np.empty(size, np.float32)
+        return self.held[name][:size].reshape(shape)
+
+    def _by_gate(self, weights: np.ndarray) -> np.ndarray:
+        """Weights as gates by inputs by units, so that each gate's numbers lie together."""
+        return np.ascontiguousarray(weights.reshape(len(weights), 3, self.hidden).swapaxes(0, 1))
 
     def _forward(self, before: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> list[np.ndarray]:
-        """States before and after every step, and the gates; all steps by lanes by units."""
-        into, across, *_ = self.weights
-        h, given = self.hidden, into[before]
-        old, new, gates, mixed = (np.empty((*before.shape, k), np.float32) for k in (h, h, 3 * h, h))
+        """States before and after every step, gates, and what the reset gate scales; steps by lanes by units.
+
+        The arrays hold until the next call.
+        """
+        h, across = self.hidden, self._by_gate(self.weights[1])
+        given = self._space("given", 3, *before.shape, h)
+        for k, weights in enumerate(self._by_gate(self.weights[0]).astype(np.float32)):
+            np.take(weights, before, axis=0, out=given[k], mode="clip")
+        old, new, mixed = (self._space(name, *before.shape, h) for name in ("old", "new", "mixed"))
+        gates = self._space("gates", len(before), 3, before.shape[1], h)
         for t in range(len(before)):
-            old[t] = state * ~fresh[t][:, None]
+            old[t] = state
+            old[t, fresh[t]] = 0
             carried = old[t] @ across
-            gates[t, :, :2 * h] = 1 / (1 + np.exp(-(given[t, :, :2 * h] + carried[:, :2 * h])))
-            mixed[t] = carried[:, 2 * h:]
-            gates[t, :, 2 * h:] = np.tanh(given[t, :, 2 * h:] + gates[t, :, h:2 * h] * mixed[t])
-            new[t] = gates[t, :, 2 * h:] + gates[t, :, :h] * (old[t] - gates[t, :, 2 * h:])
-            state = new[t]
+            # The logistic function, as a hyperbolic tangent of half the input.
+            gates[t, :2] = np.tanh((given[:2, t] + carried[:2]) / 2) / 2 + np.float32(0.5)
+            mixed[t] = carried[2]
+            gates[t, 2] = np.tanh(given[2, t] + gates[t, 1] * mixed[t])
+            new[t] = state = gates[t, 2] + gates[t, 0] * (old[t] - gates[t, 2])
         return [old, new, gates, mixed]
 
     def _output(self, state: np.ndarray) -> np.ndarray:
         """Probabilities of all classes."""
-        raw = state.reshape(-1, self.hidden) @ self.weights[2] + self.weights[3]
-        raw -= raw.max(1, keepdims=True)
+        raw = state.reshape(-1, self.hidden) @ self.weights[2]
+        raw += self.weights[3]
+        # States lie within -1 and 1, which bounds the exponents unless weights are very large.
+        if np.abs(self.weights[2]).sum(0).max() + np.abs(self.weights[3]).max() > 80:
+            raw -= raw.max(1, keepdims=True)
         np.exp(raw, out=raw)
-        raw /= raw.sum(1, keepdims=True)
+        raw /= (raw @ np.ones(raw.shape[1], raw.dtype))[:, None]
         return raw
 
     def gradient(self, token: np.ndarray, before: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean negative log-likelihood over a window, cut off at its start; and the last state."""
-        into, across, out, _ = self.weights
+        into, across, out, bias = self.weights
         h = self.hidden
         old, new, gates, mixed = self._forward(before, fresh, state)
-        wrong = self._output(new)
-        wrong[np.arange(len(wrong)), token.ravel()] -= 1
-        wrong *= real.ravel()[:, None] / np.float32(max(1, real.sum()))
-        back = (wrong @ out.T).reshape(new.shape)
-        d_given, d_carried, carry = np.empty_like(gates), np.empty_like(gates), np.zeros_like(state)
+        back, d_out, d_bias = np.empty_like(new), np.zeros_like(out), np.zeros_like(bias)
+        # A few steps at a time, so that the probabilities stay in the processor's cache.
+        for t in range(0, len(token), AT_ONCE):
+            part = slice(t, t + AT_ONCE)
+            wrong, states = self._output(new[part]), new[part].reshape(-1, h)
+            wrong[np.arange(len(wrong)), token[part].ravel()] -= 1
+            wrong *= real[part].reshape(-1, 1) / np.float32(max(1, real.sum()))
+            back[part] = (wrong @ out.T).reshape(-1, *state.shape)
+            d_out += states.T @ wrong
+            d_bias += wrong.sum(0)
+        z, r, n = gates[:, 0], gates[:, 1], gates[:, 2]
+        # How a change of the state after a step acts on what goes into its gates; only the sum over steps is sequential.
+        slope = (1 - z) * (1 - n * n)
+        through = np.stack([(old - n) * z * (1 - z), slope * mixed * r * (1 - r), slope * r], axis=1)
+        down = np.ascontiguousarray(self._by_gate(across).swapaxes(1, 2))
+        total, carry = np.empty_like(new), np.zeros_like(state)
         for t in range(len(token))[::-1]:
-            z, r, n = gates[t, :, :h], gates[t, :, h:2 * h], gates[t, :, 2 * h:]
-            d = back[t] + carry
-            d_n = d * (1 - z) * (1 - n * n)
-            d_given[t, :, :h] = d * (old[t] - n) * z * (1 - z)
-            d_given[t, :, h:2 * h] = d_n * mixed[t] * r * (1 - r)
-            d_given[t, :, 2 * h:] = d_n
-            d_carried[t] = d_given[t]
-            d_carried[t, :, 2 * h:] *= r
-            carry = (d * z + d_carried[t] @ across.T) * ~fresh[t][:, None]
-        given = np.zeros((before.size, len(into)), np.float32)
-        given[np.arange(before.size), before.ravel()] = 1
-        flat = lambda x: x.reshape(-1, x.shape[-1])
-        return [given.T @ flat(d_given), flat(old).T @ flat(d_carried), flat(new).T @ wrong, wrong.sum(0)], new[-1]
+            total[t] = back[t] + carry
+            carry = total[t] * z[t] + ((through[t] * total[t]) @ down).sum(0)
+            carry[fresh[t]] = 0
+        order = np.argsort(before.ravel(), kind="stable")
+        same = before.ravel()[order]
+        first = np.flatnonzero(np.diff(same, prepend=-1))
+        d_into, d_across = np.zeros_like(into), np.zeros_like(across)
+        for k, acts in enumerate((through[:, 0], through[:, 1], slope)):
+            part = slice(k * h, k * h + h)
+            d_across[:, part] = old.reshape(-1, h).T @ (through[:, k] * total).reshape(-1, h)
+            d_into[same[first], part] = np.add.reduceat((acts * total).reshape(-1, h)[order], first, axis=0)
+        return [d_into, d_across, d_out, d_bias], new[-1]
 
     def _windows(self, texts: list[np.ndarray]) -> Iterator[tuple]:
         """The windows of ``lanes`` with the class before each place and where texts begin."""
@@ -130,6 +163,7 @@ class Network:
         for token, before, fresh, text in self._windows(texts):
             new = self._forward(before, fresh, state[:token.shape[1]])[1]
             state = new[-1]
-            chance = self._output(new)[np.arange(token.size), token.ravel()]
+            parts = ((self._output(new[t:t + AT_ONCE]), token[t:t + AT_ONCE].ravel()) for t in range(0, len(token), AT_ONCE))
+            chance = np.concatenate([output[np.arange(len(own)), own] for output, own in parts])
             out += np.bincount(text.ravel() + 1, np.log10(np.maximum(chance, 1e-30, dtype=np.float64)), len(out))
         return out[1:]
