@@ -176,7 +176,8 @@ def _candidates(docs: DataFrame, length: int) -> DataFrame:
             yield batch_of(schema, pa.array(anchor), body, batch.column("doc_id").take(pa.array(text)), pa.array(start), pa.array(size.astype(np.int32)))
 
     found = texts(docs).mapInArrow(run, "anchor bigint, body binary, doc_id bigint, start bigint, size int")
-    again = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored, so that the join can split the rows of a frequent anchor over tasks.
+    again = stored(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
     return found.join(again, "anchor")
 
 
