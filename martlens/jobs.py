@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import conform, customers, lines, orders, overview as overview_plan
-from martlens.plans import exploration, products, quality, shipping, sql_functions
+from martlens.plans import cleaning, conform, customers, dashboard, exploration, lines, orders, overview as overview_plan
+from martlens.plans import products, quality, segments, shipping, sql_functions
 from martlens.schema import Star
 from martlens.session import new_run_dir, shared_dir, stored
 from martlens.sources.star import read_order_import, read_star, stream_path, table_path
@@ -176,6 +176,10 @@ def category_year_margins(spark: SparkSession, root: str) -> DataFrame:
     return products.category_year_margins(read_star(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products.products_bought_together(read_star(spark, root))
+
+
 def unprofitable_subcategories(spark: SparkSession, root: str) -> DataFrame:
     return products.unprofitable_subcategories(read_star(spark, root))
 
@@ -225,6 +229,11 @@ def load_star(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_star(spark, root, f"{shared_dir(spark)}/star")
 
 
+def clean_star(spark: SparkSession, root: str) -> DataFrame:
+    """Write root's star so that the load accepts it; return what was kept and set aside."""
+    return cleaning.clean_star(spark, read_star(spark, root), new_run_dir(spark, "clean_star"))
+
+
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
     """Converted order rows; the view conform_types_report has the number of those with a violation."""
     rows = stored(conform.conform_types(read_star(spark, root).order_dim))
@@ -245,6 +254,22 @@ def append_order_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def apply_order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Correct an order table built on root's orders by the raw batch under root."""
+    run = new_run_dir(spark, "order_corrections")
+    table = conform.OrderTable(table_path(root, "order_dim"), f"{run}/appended", f"{run}/changes")
+    return conform.apply_order_corrections(spark, read_order_import(spark, root), table)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments(read_star(spark, root))
+
+
+def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Write all sales lines with their details as one table for dashboards, and return it."""
+    return stored(dashboard.dashboard_extract(read_star(spark, root)), "dashboard")
+
+
 def exploration_run(spark: SparkSession, root: str) -> DataFrame:
     """Write every analysis of the star under root as its own table."""
     return exploration.exploration_run(spark, read_star(spark, root), new_run_dir(spark, "exploration"))

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martlens.plans import conform, customers, lines, orders, overview, products, quality, shipping
+from martlens.plans import conform, customers, lines, orders, overview, products, quality, segments, shipping
 from martlens.schema import Star
 from martlens.sources.values import literal_rows
 
@@ -46,6 +46,7 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "category_margins": products.category_margins,
         "category_year_margins": products.category_year_margins,
         "unprofitable_subcategories": products.unprofitable_subcategories,
+        "products_bought_together": products.products_bought_together,
         "days_without_orders": orders.days_without_orders,
         "calendar_gaps": orders.calendar_gaps,
         "busiest_customer_lines": customers.busiest_customer_lines,
@@ -64,6 +65,7 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "approx_customer_count": customers.approx_customer_count,
         "approx_customer_sales_deciles": lambda star: customers.approx_customer_sales_deciles(star, cys=cys),
         "customer_retention_by_year": customers.customer_retention_by_year,
+        "customer_segments": segments.customer_segments,
         "sales_shares": lambda star: customers.sales_shares(star, cys),
         "order_number_groups": orders.order_number_groups,
         "order_number_islands": orders.order_number_islands,

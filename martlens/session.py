@@ -50,11 +50,11 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
+def stored(df: DataFrame, purpose: str = "stored") -> DataFrame:
+    """Write ``df`` once to the shared folder, below ``purpose``, and read it back.
 
     For results that are read several times; the files outlive lost executors.
     """
-    path = new_run_dir(df.sparkSession, "stored")
+    path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
