@@ -80,36 +80,31 @@ def _counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], numbers: Vocabulary) -> Iterator[tuple[list[int], list[np.ndarray], list[list[bytes]]]]:
-    """Ids, word numbers and rare words of about ``TOKENS_AT_ONCE`` tokens at a time."""
-    ids, found, rare, size = [], [], [], 0
+def _chunks(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[list[np.ndarray], list[tuple]]]:
+    """Word classes and the columns ``names`` of documents, about ``TOKENS_AT_ONCE`` tokens at a time."""
+    found, others, size = [], [], 0
     for batch in batches:
-        for doc_id, text in rows(batch, "doc_id", "text"):
-            words = _words(text)
-            number = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            ids.append(doc_id)
-            found.append(number)
-            rare.append([words[i] for i in np.flatnonzero(number >= numbers.size)])
-            size += len(words)
+        for classes, *other in rows(batch, "classes", *names):
+            found.append(np.frombuffer(classes, np.uint8))
+            others.append(other)
+            size += len(classes)
             if size >= TOKENS_AT_ONCE:
-                yield ids, found, rare
-                ids, found, rare, size = [], [], [], 0
-    if ids:
-        yield ids, found, rare
+                yield found, others
+                found, others, size = [], [], 0
+    if found:
+        yield found, others
 
 
-def _trained(docs: DataFrame, numbers: Vocabulary, network: Network) -> list[np.ndarray]:
+def _trained(docs: DataFrame, network: Network) -> list[np.ndarray]:
     """The weights after a pass over the documents, averaged over tasks by their tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, network))
+    shared = docs.sparkSession.sparkContext.broadcast(network)
     schema = pa.schema([("weights", pa.binary()), ("tokens", pa.int64())])
     sizes = [w.size for w in network.weights]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, network = shared.value
-        classes, tokens = numbers.classes(), 0
-        network = copy.deepcopy(network)
-        for _, found, _ in _chunks(batches, numbers):
-            network.train([classes[x] for x in found])
+        network, tokens = copy.deepcopy(shared.value), 0
+        for found, _ in _chunks(batches):
+            network.train(found)
             tokens += sum(map(len, found))
         if tokens:
             yield batch_of(schema, [np.concatenate([w.ravel() for w in network.weights]).tobytes()], [tokens])
@@ -124,13 +119,52 @@ def _trained(docs: DataFrame, numbers: Vocabulary, network: Network) -> list[np.
             yield batch_of(schema, [(total / tokens).astype(np.float32).tobytes()], [tokens])
 
     types = "weights binary, tokens bigint"
-    parts = docs.select("doc_id", "text").mapInArrow(run, types).repartition(16).mapInArrow(mean, types).collect()
+    parts = docs.select("classes").mapInArrow(run, types).repartition(16).mapInArrow(mean, types).collect()
     if not parts:
         return network.weights
     flat = np.average([np.frombuffer(p["weights"], np.float32) for p in parts], axis=0, weights=[p["tokens"] for p in parts])
     return [x.reshape(w.shape).astype(np.float32) for x, w in zip(np.split(flat, np.cumsum(sizes)[:-1]), network.weights)]
 
 
+def _classed(docs: DataFrame, numbers: Vocabulary, known: np.ndarray, base_part: np.ndarray, word_part: np.ndarray) -> DataFrame:
+    """Every document as the classes of its words, a byte each, with what word counts add to its scores.
+
+    Stored, so that training and scoring need not split the texts again.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, known, base_part, word_part))
+    schema = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("classes", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, known, base_part, word_part = shared.value
+        classes = numbers.classes().astype(np.uint8)
+        for batch in batches:
+            out = []
+            for doc_id, training, text in rows(batch, "doc_id", "training", "text"):
+                words = _words(text)
+                x = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+                rare = [word_key(words[i]) for i in np.flatnonzero(x >= numbers.size)]
+                out.append((doc_id, training, classes[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
+            if out:
+                yield batch_of(schema, *zip(*out))
+
+    return stored(docs.mapInArrow(run, "doc_id bigint, training boolean, classes binary, n_tokens bigint, n_known bigint, "
+                                       "base_score double, score double, rare array<bigint>"))
+
+
+def _scored(read: DataFrame, network: Network) -> DataFrame:
+    """Adds the log10 probability of every document's classes to its score."""
+    shared = read.sparkSession.sparkContext.broadcast(network)
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, others in _chunks(batches, *schema.names):
+            *same, score = zip(*others)
+            yield batch_of(schema, *same, shared.value.score(found) + score)
+
+    return stored(read.select("classes", *schema.names).mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
+
+
 def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score), one row per document.
 
@@ -160,34 +194,22 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     class_log = np.log10(of_class[:, 0] + 0.5 * (of_class[:, 1] + 1))
     all_log = float(np.log10(n_all + 0.5 * (n_words + 1)))
 
-    share = np.concatenate([[r["n"] for r in top[:own]], of_class[:, 0]]) + 0.5
-    network = Network(share / share.sum(), end=int(classes[numbers[END]]))
-    for k in range(rounds):
-        part = learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)
-        network.weights = _trained(part, numbers, network)
-
     times = np.log10(np.array([r["n"] for r in top] + [1] * ENDINGS) + 0.5)
     known = np.arange(len(classes)) < numbers.size
     base_part = np.where(known, times - all_log, 0)
     word_part = np.where(known & (classes >= own), times - class_log[np.maximum(classes - own, 0)], 0)
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, network, classes, known, base_part, word_part))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-                        ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
+    read = _classed(docs, numbers, known, base_part, word_part)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, network, classes, known, base_part, word_part = shared.value
-        for ids, found, rare in _chunks(batches, numbers):
-            yield batch_of(
-                schema, ids, map(len, found), [int(known[x].sum()) for x in found], [float(base_part[x].sum()) for x in found],
-                network.score([classes[x] for x in found]) + [word_part[x].sum() for x in found], [list(map(word_key, x)) for x in rare])
-
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"))
+    share = np.concatenate([[r["n"] for r in top[:own]], of_class[:, 0]]) + 0.5
+    network = Network(share / share.sum(), end=int(classes[numbers[END]]))
+    for k in range(rounds):
+        network.weights = _trained(read.where(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)), network)
+    scored = _scored(read, network)
     # Rare words, which no task can hold all counts of, are looked up by a join.
     n = F.coalesce("n", F.lit(0))
     in_class = F.element_at(F.lit(class_log.tolist()), F.pmod("key", F.lit(ENDINGS)).cast("int") + 1)
     looked_up = (
-        scored.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("doc_id")
+        read.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("doc_id")
         .agg(F.count("n").alias("more_known"), F.sum(F.log10(n + 0.5) - all_log).alias("more_base"), F.sum(F.log10(n + 0.5) - in_class).alias("more_score"))
     )
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)

@@ -87,16 +87,15 @@ class Network:
             new[t] = state = gates[t, 2] + gates[t, 0] * (old[t] - gates[t, 2])
         return [old, new, gates, mixed]
 
-    def _output(self, state: np.ndarray) -> np.ndarray:
-        """Probabilities of all classes."""
+    def _output(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of all classes and their totals; the ratio is the probability."""
         raw = state.reshape(-1, self.hidden) @ self.weights[2]
         raw += self.weights[3]
         # States lie within -1 and 1, which bounds the exponents unless weights are very large.
         if np.abs(self.weights[2]).sum(0).max() + np.abs(self.weights[3]).max() > 80:
             raw -= raw.max(1, keepdims=True)
         np.exp(raw, out=raw)
-        raw /= (raw @ np.ones(raw.shape[1], raw.dtype))[:, None]
-        return raw
+        return raw, raw @ np.ones(raw.shape[1], raw.dtype)
 
     def gradient(self, token: np.ndarray, before: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean negative log-likelihood over a window, cut off at its start; and the last state."""
@@ -104,12 +103,14 @@ class Network:
         h = self.hidden
         old, new, gates, mixed = self._forward(before, fresh, state)
         back, d_out, d_bias = np.empty_like(new), np.zeros_like(out), np.zeros_like(bias)
+        n_real = np.float32(max(1, real.sum()))
         # A few steps at a time, so that the probabilities stay in the processor's cache.
         for t in range(0, len(token), AT_ONCE):
             part = slice(t, t + AT_ONCE)
-            wrong, states = self._output(new[part]), new[part].reshape(-1, h)
-            wrong[np.arange(len(wrong)), token[part].ravel()] -= 1
-            wrong *= real[part].reshape(-1, 1) / np.float32(max(1, real.sum()))
+            (wrong, sums), states = self._output(new[part]), new[part].reshape(-1, h)
+            counts = real[part].ravel() / n_real
+            wrong *= (counts / sums)[:, None]
+            wrong[np.arange(len(wrong)), token[part].ravel()] -= counts
             back[part] = (wrong @ out.T).reshape(-1, *state.shape)
             d_out += states.T @ wrong
             d_bias += wrong.sum(0)
@@ -164,6 +165,6 @@ class Network:
             new = self._forward(before, fresh, state[:token.shape[1]])[1]
             state = new[-1]
             parts = ((self._output(new[t:t + AT_ONCE]), token[t:t + AT_ONCE].ravel()) for t in range(0, len(token), AT_ONCE))
-            chance = np.concatenate([output[np.arange(len(own)), own] for output, own in parts])
+            chance = np.concatenate([output[np.arange(len(own)), own] / sums for (output, sums), own in parts])
             out += np.bincount(text.ravel() + 1, np.log10(np.maximum(chance, 1e-30, dtype=np.float64)), len(out))
         return out[1:]

@@ -24,7 +24,8 @@ def test_gradient():
     state, real = rng.normal(size=(3, 4)), np.ones((5, 3), bool)
 
     def loss():
-        chance = network._output(network._forward(before, fresh, state)[1])
+        weights, totals = network._output(network._forward(before, fresh, state)[1])
+        chance = weights / totals[:, None]
         return -np.log(chance[np.arange(15), token.ravel()]).mean()
 
     slopes, _ = network.gradient(token, before, fresh, real, state)
