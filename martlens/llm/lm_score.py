@@ -32,12 +32,12 @@ CACHED_WORDS = 1 << 19
 
 
 def word_key(word: bytes) -> int:
-    """A 64-bit key of a word, whose lowest bits are the class of its ending."""
-    return xxhash.xxh3_64_intdigest(word) // ENDINGS * ENDINGS + zlib.crc32(word[-2:]) % ENDINGS - (1 << 63)
+    """A negative 64-bit key of a word, whose lowest bits are the class of its ending."""
+    return (xxhash.xxh3_64_intdigest(word) >> 6 << 5 | zlib.crc32(word[-2:]) % ENDINGS) - (1 << 63)
 
 
 class Vocabulary(dict):
-    """Numbers of words: a frequent word's place by count, or ``size`` plus the class of its ending."""
+    """A frequent word's place by count, or any other word's key, which is negative."""
 
     def __init__(self, keys: list[int]):
         super().__init__()
@@ -45,15 +45,13 @@ class Vocabulary(dict):
 
     def __missing__(self, word: bytes) -> int:
         key = word_key(word)
-        number = self.places.get(key)
-        if number is None:
-            number = self.size + key % ENDINGS
+        number = self.places.get(key, key)
         if len(self) < CACHED_WORDS:
             self[word] = number
         return number
 
     def classes(self) -> np.ndarray:
-        """The class of every number: own classes first, then those by ending."""
+        """The class of every place, own classes first, and then of words of each ending."""
         own = min(OWN, self.size)
         rest = np.array([key % ENDINGS for key in list(self.places)[own:]], np.int32)
         return np.concatenate([np.arange(own), own + rest, own + np.arange(ENDINGS)]).astype(np.int32)
@@ -142,8 +140,9 @@ def _classed(docs: DataFrame, numbers: Vocabulary, known: np.ndarray, base_part:
             out = []
             for doc_id, training, text in rows(batch, "doc_id", "training", "text"):
                 words = _words(text)
-                x = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-                rare = [word_key(words[i]) for i in np.flatnonzero(x >= numbers.size)]
+                x = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                rare = x[x < 0]
+                x[x < 0] = numbers.size + rare % ENDINGS
                 out.append((doc_id, training, classes[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
             if out:
                 yield batch_of(schema, *zip(*out))
@@ -201,7 +200,8 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     read = _classed(docs, numbers, known, base_part, word_part)
 
     share = np.concatenate([[r["n"] for r in top[:own]], of_class[:, 0]]) + 0.5
-    network = Network(share / share.sum(), end=int(classes[numbers[END]]))
+    end = numbers[END]  # Only without any training document is it not a frequent word.
+    network = Network(share / share.sum(), end=int(classes[end if end >= 0 else end % ENDINGS]))
     for k in range(rounds):
         network.weights = _trained(read.where(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)), network)
     scored = _scored(read, network)
