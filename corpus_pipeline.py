@@ -9,6 +9,7 @@ part of a stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlens.llm.common import read_table, stored, with_text
 from martlens.llm.line_dedup import dedup_lines
@@ -18,6 +19,15 @@ from martlens.llm.simhash import near_duplicates
 from martlens.llm.suffix_dedup import remove_repeats
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, original): a number of its own for every row, as rows can share a doc_id.
+
+    ``original`` holds the other columns. Stored, so that the numbers stay the same.
+    """
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    return stored(docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", others.alias("original")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that fail no rule of the current quality policy."""
     return apply_policy(rule_ledger(docs, carry=True)).where("kept").select("row.*")
@@ -29,14 +39,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near copies."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, of those with the smallest id, of every group of near copies."""
+    numbered = _numbered(docs)
+    ids = numbered.select("doc_id", F.col("original.doc_id").alias("id"))
+    first = near_duplicates(numbered).join(ids, "doc_id").groupBy("component_id").agg(F.min(F.struct("id", "doc_id")).alias("first"))
+    kept = numbered.join(first.select("first.doc_id"), "doc_id", "left_semi")
+    return kept.select(*(F.col("text") if c == "text" else F.col("original")[c].alias(c) for c in docs.columns))
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the long strings that occur more than once."""
-    return with_text(docs, remove_repeats(docs, carry=True))
+    left = remove_repeats(_numbered(docs), carry=True)
+    return with_text(docs, left.withColumn("row", F.col("row.original")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -26,3 +26,13 @@ def test_clean_documents_stay(spark):
     for _, stage in STAGES[:-1]:
         docs = stage(spark, docs, "")
     assert {r["doc_id"]: r["text"] for r in docs.collect()} == clean
+
+
+def test_rows_that_share_an_id(spark):
+    a, b, c, d = (" ".join(f"{k}{i}x{i * i}" for i in range(200)) for k in "abcd")
+    docs = frame(spark, [(i, t, "en", "a", len(t)) for i, t in [(5, a), (5, a), (5, b), (7, b), (6, c)]])
+    for _, stage in STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(5, a), (5, b), (6, c)]
+    twice = frame(spark, [(9, t, "en", "a", len(t)) for t in (c, d + d)])
+    assert {r["text"] for r in dict(STAGES)["repeated strings"](spark, twice, "").collect()} == {c, ""}
