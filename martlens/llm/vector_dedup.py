@@ -3,7 +3,9 @@
 A few vectors serve as pivots. Every vector is described by its nearest pivots
 in order, and stands in the inverted list of each of them. Similar vectors have
 similar descriptions: pairs that share enough pivots are retrieved from the
-lists, and their cosine is then computed exactly.
+lists, and their cosine is then computed exactly. No two pivots are themselves
+similar: with many pivots inside a tight group of vectors, small differences
+would decide which of them are nearest to a member.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from martlens.llm.common import batch_of, read_table, stars, stored
 from martlens.llm.components import connected_components
 
 PIVOT_NUMBERS = 1 << 22
+CANDIDATES = 4
+AT_ONCE = 1024
 
 
 def _unit(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -29,6 +33,22 @@ def _unit(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _apart(candidates: np.ndarray, cosine: float, most: int) -> np.ndarray:
+    """The first ``most`` candidates whose cosine with all those taken before them is below ``cosine``."""
+    taken = candidates[:0]
+    for at in range(0, len(candidates), AT_ONCE):
+        part = candidates[at:at + AT_ONCE]
+        part = part[(part @ taken.T < cosine).all(1)]
+        near, free = part @ part.T >= cosine, np.ones(len(part), bool)
+        for i in range(len(part)):
+            if free[i]:
+                free[i + 1:] &= ~near[i, i + 1:]
+        taken = np.concatenate([taken, part[free]])
+        if len(taken) >= most:
+            break
+    return taken[:most]
+
+
 def _described(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """(pivot, node, copies, nearest, embedding): a row for every list that a vector stands in."""
     k, size = min(nearest, len(pivots)), pivots.shape[1]
@@ -98,9 +118,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8,
     Vectors that are null, empty or zero or hold null, NaN or infinite
     components have no links. Shorter vectors count as if filled with zeros.
 
-    Equal vectors are compared once. There are twice as many pivots as the
+    Equal vectors are compared once. There are up to twice as many pivots as the
     square root of the number of different vectors, so lists grow more slowly
-    than the input; long lists are cut into tiles that are compared in pairs.
+    than the input unless many vectors are similar; long lists are cut into
+    tiles that are compared in pairs. No two pivots are linked by their cosine.
     """
     source = vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -108,10 +129,11 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, nearest: int = 8,
     distinct = stored(valid.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")))
     n, size = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     wanted = max(nearest, min(int(2 * n**0.5), PIVOT_NUMBERS // size))
-    pivots = distinct.orderBy(F.xxhash64("node"), "node").limit(wanted).select("embedding").toArrow()["embedding"]
+    candidates = distinct.orderBy(F.xxhash64("node"), "node").limit(CANDIDATES * wanted).select("embedding").toArrow()["embedding"]
     links = distinct.sparkSession.createDataFrame([], "node bigint, other bigint, links bigint")
     if n:
-        links = stored(_compared(_described(distinct, _unit(pivots, size), nearest), size, cosine, min(shared, n), tile_rows))
+        pivots = _apart(_unit(candidates, size), cosine, wanted)
+        links = stored(_compared(_described(distinct, pivots, nearest), size, cosine, min(shared, len(pivots)), tile_rows))
     groups = connected_components(links.where("other IS NOT NULL").select("node", "other"))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = stored(

@@ -35,5 +35,16 @@ def test_matches_all_pairs(spark, seed, tile_rows):
     assert {r[0]: tuple(r[1:]) for r in exact.collect()} == want
 
 
+def test_tight_group_of_different_vectors(spark):
+    rng = np.random.default_rng(2)
+    tight = rng.normal(size=16) + 0.15 * rng.normal(size=(1000, 16))
+    rows = np.float32(rng.permutation(np.vstack([tight, rng.normal(size=(2000, 16))])))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.95).sum() - len(rows)
+    df = spark.createDataFrame([(i, v.tolist(), None) for i, v in enumerate(rows)], COLUMNS)
+    found = sum(r["n_links"] for r in similar_vectors(df).collect())
+    assert true > 500_000 and 0.98 * true <= found <= true + 10
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], COLUMNS)).count() == 0
