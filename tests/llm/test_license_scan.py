@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from martlens.llm.license_scan import NOTICES, match_notices, scan_licenses
+from martlens.llm.license_scan import FULL_TEXTS, NOTICES, match_notices, scan_licenses
 
 COLUMNS = "doc_id bigint, path string, text string"
 
@@ -39,5 +39,27 @@ def test_nearest_folder_decides(spark):
     }
 
 
+def test_headers_and_full_texts(spark):
+    gpl = """# Made for the test.
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+
+import os
+"""
+    full = {file.stem: file.read_text("utf-8") for file in FULL_TEXTS.glob("*.txt")}
+    bsd = "BSD 3-Clause License\n\nCopyright (c) 2020, Somebody\n\n" + full["BSD-3-Clause"].split("\n", 3)[3]
+    files = [(1, "a/x.py", gpl.format(3)), (2, "a/y.py", gpl.format(2)), (3, "b/LICENSE", bsd), (4, "b/c/z.c", "int x;"),
+             (5, "c/m.c", "/*\n" + full["BSD-2-Clause"] + "*/\nint y;\n" * 50), (6, "d/n.py", "x = 1\n" * 50)]
+    files += [(10 + i, f"{name}/COPYING", text) for i, (name, text) in enumerate(full.items())]
+    got = {r["doc_id"]: (r["license"], r["origin"]) for r in scan_licenses(spark.createDataFrame(files, COLUMNS)).collect()}
+    assert got == {
+        1: ("GPL-3.0", "notice"), 2: ("GPL-2.0", "notice"), 3: ("BSD-3-Clause", "notice"), 4: ("BSD-3-Clause", "folder"),
+        5: ("BSD-2-Clause", "notice"), 6: (None, None), **{10 + i: (name, "notice") for i, name in enumerate(full)},
+    }
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], COLUMNS)).count() == 0
