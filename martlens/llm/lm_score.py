@@ -1,9 +1,10 @@
 """Log-likelihood of documents under a recurrent language model and under word counts.
 
 The probability of a word is that of its class, which a gated recurrent network
-predicts from the text so far, times the word's share of the class. The most
-frequent words are classes of their own; the others are classed by their last
-letters. Word counts cover the whole training corpus. The network sees all of
+predicts from the text so far, times that of the word within its class, which the network
+predicts too. The most frequent words are classes of their own; the others are
+classed by their last letters. The rare words of a class are predicted as one
+and share its probability by their counts. Word counts cover the whole training corpus. The network sees all of
 it too: every task trains on its own documents, and the weights are averaged.
 """
 
@@ -27,6 +28,7 @@ END = b""
 OWN = 95
 ENDINGS = 32
 FREQUENT = 1 << 16
+PREDICTED = 1 << 12
 TOKENS_AT_ONCE = 1 << 21
 CACHED_WORDS = 1 << 19
 
@@ -57,6 +59,18 @@ class Vocabulary(dict):
         return np.concatenate([np.arange(own), own + rest, own + np.arange(ENDINGS)]).astype(np.int32)
 
 
+def _members(classes: np.ndarray, own: int, predicted: int) -> tuple[np.ndarray, np.ndarray]:
+    """The network's member for every place, and the class of every member.
+
+    Places up to ``predicted`` are members of their own; the others of a class are one.
+    """
+    class_of = np.concatenate([np.arange(own), own + np.arange(ENDINGS), classes[own:predicted]])
+    order = np.argsort(class_of, kind="stable")
+    member = np.argsort(order)
+    rare = member[own:own + ENDINGS]
+    return np.concatenate([member[:own], member[own + ENDINGS:], rare[classes[predicted:] - own]]), class_of[order]
+
+
 def _words(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
@@ -79,13 +93,13 @@ def _counts(docs: DataFrame) -> DataFrame:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[list[np.ndarray], list[tuple]]]:
-    """Word classes and the columns ``names`` of documents, about ``TOKENS_AT_ONCE`` tokens at a time."""
+    """Words as members and the columns ``names`` of documents, about ``TOKENS_AT_ONCE`` tokens at a time."""
     found, others, size = [], [], 0
     for batch in batches:
-        for classes, *other in rows(batch, "classes", *names):
-            found.append(np.frombuffer(classes, np.uint8))
+        for members, *other in rows(batch, "members", *names):
+            found.append(np.frombuffer(members, np.uint16))
             others.append(other)
-            size += len(classes)
+            size += len(found[-1])
             if size >= TOKENS_AT_ONCE:
                 yield found, others
                 found, others, size = [], [], 0
@@ -117,25 +131,24 @@ def _trained(docs: DataFrame, network: Network) -> list[np.ndarray]:
             yield batch_of(schema, [(total / tokens).astype(np.float32).tobytes()], [tokens])
 
     types = "weights binary, tokens bigint"
-    parts = docs.select("classes").mapInArrow(run, types).repartition(16).mapInArrow(mean, types).collect()
+    parts = docs.select("members").mapInArrow(run, types).repartition(16).mapInArrow(mean, types).collect()
     if not parts:
         return network.weights
     flat = np.average([np.frombuffer(p["weights"], np.float32) for p in parts], axis=0, weights=[p["tokens"] for p in parts])
     return [x.reshape(w.shape).astype(np.float32) for x, w in zip(np.split(flat, np.cumsum(sizes)[:-1]), network.weights)]
 
 
-def _classed(docs: DataFrame, numbers: Vocabulary, known: np.ndarray, base_part: np.ndarray, word_part: np.ndarray) -> DataFrame:
-    """Every document as the classes of its words, a byte each, with what word counts add to its scores.
+def _classed(docs: DataFrame, numbers: Vocabulary, member: np.ndarray, known: np.ndarray, base_part: np.ndarray, word_part: np.ndarray) -> DataFrame:
+    """Every document as the network's members for its words, two bytes each, with what word counts add to its scores.
 
     Stored, so that training and scoring need not split the texts again.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, known, base_part, word_part))
-    schema = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("classes", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, member.astype(np.uint16), known, base_part, word_part))
+    schema = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("members", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, known, base_part, word_part = shared.value
-        classes = numbers.classes().astype(np.uint8)
+        numbers, member, known, base_part, word_part = shared.value
         for batch in batches:
             out = []
             for doc_id, training, text in rows(batch, "doc_id", "training", "text"):
@@ -143,16 +156,16 @@ def _classed(docs: DataFrame, numbers: Vocabulary, known: np.ndarray, base_part:
                 x = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 rare = x[x < 0]
                 x[x < 0] = numbers.size + rare % ENDINGS
-                out.append((doc_id, training, classes[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
+                out.append((doc_id, training, member[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
             if out:
                 yield batch_of(schema, *zip(*out))
 
-    return stored(docs.mapInArrow(run, "doc_id bigint, training boolean, classes binary, n_tokens bigint, n_known bigint, "
+    return stored(docs.mapInArrow(run, "doc_id bigint, training boolean, members binary, n_tokens bigint, n_known bigint, "
                                        "base_score double, score double, rare array<bigint>"))
 
 
 def _scored(read: DataFrame, network: Network) -> DataFrame:
-    """Adds the log10 probability of every document's classes to its score."""
+    """Adds the log10 probability that the network gives every document to its score."""
     shared = read.sparkSession.sparkContext.broadcast(network)
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
@@ -161,7 +174,7 @@ def _scored(read: DataFrame, network: Network) -> DataFrame:
             *same, score = zip(*others)
             yield batch_of(schema, *same, shared.value.score(found) + score)
 
-    return stored(read.select("classes", *schema.names).mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
+    return stored(read.select("members", *schema.names).mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
 
 
 def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
@@ -190,18 +203,27 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
         of_class[r["e"]] = r["n"], r["words"]
     for r in top[:own]:
         of_class[r["key"] % ENDINGS] -= r["n"], 1
-    class_log = np.log10(of_class[:, 0] + 0.5 * (of_class[:, 1] + 1))
+    # Of these, what the network does not predict word by word.
+    predicted = max(own, min(PREDICTED, numbers.size))
+    rare = of_class.copy()
+    for r in top[own:predicted]:
+        rare[r["key"] % ENDINGS] -= r["n"], 1
+    class_log = np.log10(rare[:, 0] + 0.5 * (rare[:, 1] + 1))
     all_log = float(np.log10(n_all + 0.5 * (n_words + 1)))
 
     times = np.log10(np.array([r["n"] for r in top] + [1] * ENDINGS) + 0.5)
     known = np.arange(len(classes)) < numbers.size
     base_part = np.where(known, times - all_log, 0)
-    word_part = np.where(known & (classes >= own), times - class_log[np.maximum(classes - own, 0)], 0)
-    read = _classed(docs, numbers, known, base_part, word_part)
+    word_part = np.where(known & (np.arange(len(classes)) >= predicted), times - class_log[np.maximum(classes - own, 0)], 0)
+    member, class_of = _members(classes, own, predicted)
+    read = _classed(docs, numbers, member, known, base_part, word_part)
 
     share = np.concatenate([[r["n"] for r in top[:own]], of_class[:, 0]]) + 0.5
     end = numbers[END]  # Only without any training document is it not a frequent word.
-    network = Network(share / share.sum(), end=int(classes[end if end >= 0 else end % ENDINGS]))
+    part = np.zeros(len(class_of))
+    part[member[:predicted]] = [r["n"] for r in top[:predicted]]
+    part[member[numbers.size:]] = rare[:, 0]
+    network = Network(share / share.sum(), end=int(classes[end if end >= 0 else end % ENDINGS]), class_of=class_of, part=part + 0.5)
     for k in range(rounds):
         network.weights = _trained(read.where(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)), network)
     scored = _scored(read, network)

@@ -42,14 +42,24 @@ def lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 class Network:
-    """Predicts the next class from all classes before it; ``end`` closes each text and precedes the first word."""
+    """Predicts the next class from all classes before it; ``end`` closes each text and precedes the first word.
 
-    def __init__(self, share: np.ndarray, hidden: int = 24, end: int = 0):
+    With ``class_of``, the class of every member in ascending order, texts are
+    made of members, and the network also predicts which member of its class
+    comes next; ``part`` is each member's share of its class.
+    """
+
+    def __init__(self, share: np.ndarray, hidden: int = 24, end: int = 0, class_of: np.ndarray | None = None, part: np.ndarray | None = None):
         rng = np.random.default_rng(7)
         n, self.hidden, self.end = len(share), hidden, end
         small = lambda *shape: (rng.normal(size=shape) * 0.1).astype(np.float32)
         # The output bias starts at the classes' shares, so an untrained network predicts those.
         self.weights = [small(n, 3 * hidden), small(hidden, 3 * hidden), small(hidden, n) * 0, np.log(share).astype(np.float32)]
+        self.class_of = np.arange(n) if class_of is None else class_of
+        bounds = np.searchsorted(self.class_of, np.arange(n + 1)).tolist()
+        self.blocks = [(k, a, b) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b - a > 1]
+        if self.blocks:
+            self.weights += [small(len(self.class_of), hidden) * 0, np.log(part).astype(np.float32)]
         self.moments = [np.zeros_like(w) for w in self.weights * 2]
         self.updates = 0
         self.held: dict[str, np.ndarray] = {}
@@ -97,9 +107,25 @@ class Network:
         np.exp(raw, out=raw)
         return raw, raw @ np.ones(raw.shape[1], raw.dtype)
 
+    def _within(self, token: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
+        """For every class of several members: the places that have it, its first and last member, and their probabilities."""
+        if not self.blocks:
+            return
+        classes = self.class_of[token]
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(len(self.weights[3]) + 1))
+        for k, a, b in self.blocks:
+            places = order[ends[k]:ends[k + 1]]
+            if len(places):
+                chance = state[places] @ self.weights[4][a:b].T + self.weights[5][a:b]
+                chance -= chance.max(1, keepdims=True)
+                np.exp(chance, out=chance)
+                chance /= chance.sum(1, keepdims=True)
+                yield places, a, b, chance
+
     def gradient(self, token: np.ndarray, before: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean negative log-likelihood over a window, cut off at its start; and the last state."""
-        into, across, out, bias = self.weights
+        into, across, out, bias = self.weights[:4]
         h = self.hidden
         old, new, gates, mixed = self._forward(before, fresh, state)
         back, d_out, d_bias = np.empty_like(new), np.zeros_like(out), np.zeros_like(bias)
@@ -110,10 +136,18 @@ class Network:
             (wrong, sums), states = self._output(new[part]), new[part].reshape(-1, h)
             counts = real[part].ravel() / n_real
             wrong *= (counts / sums)[:, None]
-            wrong[np.arange(len(wrong)), token[part].ravel()] -= counts
+            wrong[np.arange(len(wrong)), self.class_of[token[part].ravel()]] -= counts
             back[part] = (wrong @ out.T).reshape(-1, *state.shape)
             d_out += states.T @ wrong
             d_bias += wrong.sum(0)
+        d_members = [np.zeros_like(w) for w in self.weights[4:]]
+        members, states, all_back = token.ravel(), new.reshape(-1, h), back.reshape(-1, h)
+        for places, a, b, wrong in self._within(members, states):
+            counts = real.ravel()[places] / n_real
+            wrong *= counts[:, None]
+            wrong[np.arange(len(wrong)), members[places] - a] -= counts
+            all_back[places] += wrong @ self.weights[4][a:b]
+            d_members[0][a:b], d_members[1][a:b] = wrong.T @ states[places], wrong.sum(0)
         z, r, n = gates[:, 0], gates[:, 1], gates[:, 2]
         # How a change of the state after a step acts on what goes into its gates; only the sum over steps is sequential.
         slope = (1 - z) * (1 - n * n)
@@ -132,7 +166,7 @@ class Network:
             part = slice(k * h, k * h + h)
             d_across[:, part] = old.reshape(-1, h).T @ (through[:, k] * total).reshape(-1, h)
             d_into[same[first], part] = np.add.reduceat((acts * total).reshape(-1, h)[order], first, axis=0)
-        return [d_into, d_across, d_out, d_bias], new[-1]
+        return [d_into, d_across, d_out, d_bias, *d_members], new[-1]
 
     def _windows(self, texts: list[np.ndarray]) -> Iterator[tuple]:
         """The windows of ``lanes`` with the class before each place and where texts begin."""
@@ -141,8 +175,8 @@ class Network:
             k = token.shape[1]
             last = (np.full(k, self.end), np.full(k, -2)) if last is None else (last[0][:k], last[1][:k])
             fresh = text != np.vstack([last[1], text[:-1]])
-            before = np.where(fresh, self.end, np.vstack([last[0], token[:-1]]))
-            last = token[-1], text[-1]
+            before = np.where(fresh, self.end, np.vstack([last[0], self.class_of[token[:-1]]]))
+            last = self.class_of[token[-1]], text[-1]
             yield token, before, fresh, text
 
     def train(self, texts: list[np.ndarray], rate: float = 0.01) -> None:
@@ -158,13 +192,16 @@ class Network:
                 w -= step * m / (np.sqrt(v) + 1e-8)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """The log10 likelihood of the classes of every text."""
+        """The log10 likelihood of every text."""
         out = np.zeros(len(texts) + 1)
         state = np.zeros((min(LANES, len(texts)), self.hidden), np.float32)
         for token, before, fresh, text in self._windows(texts):
             new = self._forward(before, fresh, state[:token.shape[1]])[1]
             state = new[-1]
-            parts = ((self._output(new[t:t + AT_ONCE]), token[t:t + AT_ONCE].ravel()) for t in range(0, len(token), AT_ONCE))
+            parts = ((self._output(new[t:t + AT_ONCE]), self.class_of[token[t:t + AT_ONCE].ravel()]) for t in range(0, len(token), AT_ONCE))
             chance = np.concatenate([output[np.arange(len(own)), own] / sums for (output, sums), own in parts])
+            members = token.ravel()
+            for places, a, _, within in self._within(members, new.reshape(-1, self.hidden)):
+                chance[places] *= within[np.arange(len(places)), members[places] - a]
             out += np.bincount(text.ravel() + 1, np.log10(np.maximum(chance, 1e-30, dtype=np.float64)), len(out))
         return out[1:]

@@ -40,6 +40,28 @@ def test_gradient():
             assert (up - down) / (2 * step) == pytest.approx(g[at], rel=2e-2, abs=1e-4)
 
 
+def test_members_of_a_class_depend_on_the_text():
+    rng = np.random.default_rng(3)
+    class_of = np.array([0, 1, 2, 3, 3, 3])
+    network = Network(np.full(4, 1 / 4), hidden=4, class_of=class_of, part=np.full(6, 1 / 3))
+    # Member 3 follows 1 and member 4 follows 2.
+    texts = [np.append(np.array([[1, 3], [2, 4]])[rng.integers(0, 2, 40)].ravel(), 0) for _ in range(400)]
+    for _ in range(5):
+        network.train(texts, rate=0.03)
+    right, wrong = network.score([np.array([1, 3, 2, 4, 0]), np.array([1, 4, 2, 3, 0])])
+    assert right > wrong + 1
+    every = [np.array([1, k]) for k in range(6)]
+    assert sum(10 ** (network.score(every) - network.score([np.array([1])] * 6))) == pytest.approx(1, rel=1e-3)
+
+
+def test_exchanged_words_change_the_score(spark):
+    common = " ".join(f"w{i}" for i in range(100))
+    texts = [f"{common} {common} w1 xab w2 yab"] * 300 + ["w1 xab w2 yab", "w1 yab w2 xab"]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], COLUMNS)
+    score = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("doc_id") < 300).collect()}
+    assert abs(score[300] - score[301]) > 1e-4
+
+
 def test_score_does_not_depend_on_lanes():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 6, n) for n in [1, 500, 33, 32, 31, *rng.integers(1, 90, 300)]]
