@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import cleaning, conform, customers, dashboard, exploration, lines, orders, overview as overview_plan
-from martlens.plans import products, quality, segments, shipping, sql_functions
+from martlens.plans import cleaning, conform, cube, customers, dashboard, exploration, history, lines, orders, overview as overview_plan
+from martlens.plans import products, quality, recommendations, refresh, returns, segments, shipping, sql_functions, timing, trends
 from martlens.schema import Star
 from martlens.session import new_run_dir, shared_dir, stored
 from martlens.sources.star import read_order_import, read_star, stream_path, table_path
@@ -298,3 +298,46 @@ def order_import_stream(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     order_import.finish_order_import(spark, table, f"{run}/decisions", f"{run}/checkpoint")
     return order_import.appended_orders(spark, f"{run}/decisions")
+
+
+def refresh_star(spark: SparkSession, root: str) -> DataFrame:
+    """Take root's order batch into the star published in the shared folder, and renew all that is made from it."""
+    return refresh.refresh_star(spark, root, f"{shared_dir(spark)}/star", new_run_dir(spark, "refresh"))
+
+
+def orders_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of the orders under root; ``history.as_of`` reads the order table as of any time from them."""
+    return history.order_versions(read_star(spark, root).order_dim, read_order_import(spark, root))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Write sales by category, year and ship mode with all subtotals, and return them."""
+    return stored(cube.sales_cube(read_star(spark, root)), "sales_cube")
+
+
+def returns_matched_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    return returns.returns_matched_to_sales(read_star(spark, root))
+
+
+def return_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return returns.return_rate_by_category(read_star(spark, root))
+
+
+def reorder_time(spark: SparkSession, root: str) -> DataFrame:
+    return timing.reorder_time(read_star(spark, root))
+
+
+def unusual_sales_days(spark: SparkSession, root: str) -> DataFrame:
+    return timing.unusual_sales_days(read_star(spark, root))
+
+
+def discount_effect(spark: SparkSession, root: str) -> DataFrame:
+    return trends.discount_effect(read_star(spark, root))
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return trends.sales_forecast(read_star(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.product_recommendations(read_star(spark, root))

@@ -130,3 +130,40 @@ def tiles(row_num: Column, total: Column, n: int) -> Column:
     first = F.floor((row_num - 1) / (q + 1)) + 1
     rest = m + F.floor((row_num - 1 - big) / F.when(q > 0, q)) + 1
     return F.when(row_num <= big, first).otherwise(rest).cast("int")
+
+
+def in_ranges(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows sorted by (*by, *order) in stored ranges, as :func:`with_running` takes them."""
+    return _placed(df, [*by, *order], None).withColumn("_part", F.shiftright("_place", 33))
+
+
+# How the values of two stretches of rows make one, for each aggregate that with_running takes.
+_JOINED = {
+    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    "min": F.least,
+    "max": F.greatest,
+}
+
+
+def with_running(ranges: DataFrame, by: Sequence[str], aggregate: str, **values: Column) -> DataFrame:
+    """Adds, under each name, an aggregate over the rows of the same ``by`` up to and including this one.
+
+    ``ranges`` comes from :func:`in_ranges`, and ``aggregate`` is sum, min or max.
+    Every range works out its own part of a group. Only the first group of a
+    range can have begun in an earlier one, so what is carried over is one row
+    for each range at most, and a group with most of the rows is spread over
+    many tasks.
+    """
+    merge, joined = getattr(F, aggregate), _JOINED[aggregate]
+    totals = ranges.groupBy("_part", *by).agg(*(merge(v).alias(name) for name, v in values.items()))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        F.col("_part").alias("_into"), F.struct(*by).alias("_group"), F.count(F.lit(1)).over(earlier).alias("_ranges"),
+        *(merge(name).over(earlier).alias(f"_before_{name}") for name in values),
+    ).where("_ranges > 0").drop("_ranges")
+    own = Window.partitionBy("_part", *by).orderBy("_place")
+    within = ranges.select("*", *(merge(v).over(own).alias(f"_own_{name}") for name, v in values.items()))
+    return (
+        within.join(F.broadcast(before), (F.col("_part") == F.col("_into")) & F.struct(*by).eqNullSafe(F.col("_group")), "left")
+        .select(*ranges.columns, *(joined(F.col(f"_before_{name}"), F.col(f"_own_{name}")).alias(name) for name in values))
+    )

@@ -17,7 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from martlens.plans import conform, customers, lines, orders, overview, products, quality, segments, shipping
+from martlens.plans import conform, cube, customers, lines, orders, overview, products, quality, recommendations, returns
+from martlens.plans import segments, shipping, timing, trends
 from martlens.schema import Star
 from martlens.sources.values import literal_rows
 
@@ -47,6 +48,14 @@ def analyses(cys: DataFrame) -> dict[str, Callable[[Star], DataFrame]]:
         "category_year_margins": products.category_year_margins,
         "unprofitable_subcategories": products.unprofitable_subcategories,
         "products_bought_together": products.products_bought_together,
+        "product_recommendations": recommendations.product_recommendations,
+        "discount_effect": trends.discount_effect,
+        "sales_forecast": trends.sales_forecast,
+        "sales_cube": cube.sales_cube,
+        "return_rate_by_category": returns.return_rate_by_category,
+        "returns_matched_to_sales": returns.returns_matched_to_sales,
+        "reorder_time": timing.reorder_time,
+        "unusual_sales_days": timing.unusual_sales_days,
         "days_without_orders": orders.days_without_orders,
         "calendar_gaps": orders.calendar_gaps,
         "busiest_customer_lines": customers.busiest_customer_lines,

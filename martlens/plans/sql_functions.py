@@ -3,8 +3,10 @@ parameterised table functions callable from Spark SQL.
 
 ``customer_top_products(customer, n)`` and ``mode_top_products(pattern, n)``
 are SQL table functions. A table function cannot take LIMIT from a
-parameter, so the body keeps ``row_number() <= n``; the pattern form can be
-called laterally with a column as its pattern.
+parameter, so the body keeps ``row_number() <= n``, first within each of 64
+shares of the products and then among what is left, so that no task numbers all
+rows however large n is. The pattern form can be called laterally with a column
+as its pattern.
 """
 
 from __future__ import annotations
@@ -25,13 +27,17 @@ SELECT product_key, customer_key, quantity, sales, profit FROM (
   SELECT product_key, customer_key, quantity, sales, profit,
          row_number() OVER (ORDER BY quantity DESC NULLS LAST, product_key ASC NULLS FIRST) AS rn
   FROM (
-    SELECT product_key, customer_key,
-           CAST(sum(CAST(quantity AS DECIMAL(28,4))) AS DOUBLE) AS quantity,
-           CAST(sum(sales) AS DECIMAL(38,4)) AS sales,
-           CAST(sum(CAST(profit AS DECIMAL(28,4))) AS DOUBLE) AS profit
-    FROM sales_fact
-    WHERE customer_key = customer_top_products.customer
-    GROUP BY product_key, customer_key))
+    SELECT *, row_number() OVER (PARTITION BY pmod(hash(product_key), 64)
+                                 ORDER BY quantity DESC NULLS LAST, product_key ASC NULLS FIRST) AS rn_in_share
+    FROM (
+      SELECT product_key, customer_key,
+             CAST(sum(CAST(quantity AS DECIMAL(28,4))) AS DOUBLE) AS quantity,
+             CAST(sum(sales) AS DECIMAL(38,4)) AS sales,
+             CAST(sum(CAST(profit AS DECIMAL(28,4))) AS DOUBLE) AS profit
+      FROM sales_fact
+      WHERE customer_key = customer_top_products.customer
+      GROUP BY product_key, customer_key))
+  WHERE rn_in_share <= customer_top_products.n)
 WHERE rn <= customer_top_products.n
 """
 
@@ -45,13 +51,17 @@ SELECT product_key, ship_mode, quantity, sales, profit FROM (
          row_number() OVER (ORDER BY profit DESC NULLS LAST, product_key ASC NULLS LAST,
                                      ship_mode ASC) AS rn
   FROM (
-    SELECT f.product_key, min(s.ship_mode) AS ship_mode,
-           CAST(sum(CAST(f.quantity AS DECIMAL(28,4))) AS DOUBLE) AS quantity,
-           CAST(sum(f.sales) AS DECIMAL(38,4)) AS sales,
-           CAST(sum(CAST(f.profit AS DECIMAL(28,4))) AS DOUBLE) AS profit
-    FROM shipment_dim s LEFT JOIN sales_fact f ON f.ship_key = s.ship_key
-    WHERE ilike(s.ship_mode, mode_top_products.pattern, '\\')
-    GROUP BY f.product_key, upper(rtrim(s.ship_mode))))
+    SELECT *, row_number() OVER (PARTITION BY pmod(hash(product_key), 64)
+                                 ORDER BY profit DESC NULLS LAST, product_key ASC NULLS LAST, ship_mode ASC) AS rn_in_share
+    FROM (
+      SELECT f.product_key, min(s.ship_mode) AS ship_mode,
+             CAST(sum(CAST(f.quantity AS DECIMAL(28,4))) AS DOUBLE) AS quantity,
+             CAST(sum(f.sales) AS DECIMAL(38,4)) AS sales,
+             CAST(sum(CAST(f.profit AS DECIMAL(28,4))) AS DOUBLE) AS profit
+      FROM shipment_dim s LEFT JOIN sales_fact f ON f.ship_key = s.ship_key
+      WHERE ilike(s.ship_mode, mode_top_products.pattern, '\\')
+      GROUP BY f.product_key, upper(rtrim(s.ship_mode))))
+  WHERE rn_in_share <= mode_top_products.n)
 WHERE rn <= mode_top_products.n
 """
 

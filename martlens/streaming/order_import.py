@@ -9,7 +9,8 @@ deliveries of an appended key are rejected.
 A delivery may be spread over files. Rows must arrive in order of
 ``received_at``, so a micro-batch holds back those with the latest time it has
 seen, and the next one decides them. :func:`finish_order_import` decides what is
-held back once no more files will come. The result is therefore the same however
+held back once the files so far are complete; the stream can go on with later files after
+that, and be finished again. The result is therefore the same however
 the rows are divided into files and micro-batches.
 
 Deliveries and keys are found by aggregations that combine map-side, and rows
@@ -94,17 +95,33 @@ def decide_batch(rows: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _settle(rows: DataFrame, table: OrderTable, sink: str, checkpoint: str, step: str) -> None:
+def _decide(rows: DataFrame, table: OrderTable, sink: str, checkpoint: str, step: str, apart_from: str) -> None:
     """Write the decisions on ``rows`` and append the accepted orders to the table.
 
-    A repeated step replaces what it wrote before, and does not count it as present.
+    A repeated step replaces what it wrote before. Orders that the steps below
+    ``apart_from`` appended don't count as present.
     """
-    spark = rows.sparkSession
-    own = f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}/{step}"
-    others = table.read(spark, leave_out=f"/{own}/")
+    others = table.read(rows.sparkSession, leave_out=f"/{_stream_id(checkpoint)}/{apart_from}/")
     decide_batch(rows, others).write.mode("overwrite").parquet(f"{sink}/{step}")
+    _append_accepted(rows.sparkSession, table, sink, checkpoint, step)
+
+
+def _stream_id(checkpoint: str) -> str:
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+
+def _append_accepted(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str, step: str) -> None:
     accepted = spark.read.parquet(f"{sink}/{step}").where("accepted").select(*ORDER_FIELDS)
-    accepted.write.mode("overwrite").parquet(f"{table.appended}/{own}")
+    accepted.write.mode("overwrite").parquet(f"{table.appended}/{_stream_id(checkpoint)}/{step}")
+
+
+def _finished(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str, batch_id: int) -> bool:
+    """Whether a finish has decided what a micro-batch held back; if so, makes sure that its orders are in the table."""
+    step = f"after-{batch_id}/finish"
+    if read_or_empty(spark, f"{sink}/{step}", ORDER_DIM).isEmpty():
+        return False
+    _append_accepted(spark, table, sink, checkpoint, step)
+    return True
 
 
 def _held(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
@@ -114,11 +131,14 @@ def _held(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
 
 def _batch_writer(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        if not _finished(spark, table, sink, checkpoint, batch_id - 1):
+            batch = _held(spark, checkpoint, batch_id - 1).unionByName(batch)
         # Stored once with fixed row ids, so a retried task decides the same rows the same way.
-        rows = stored(_held(spark, checkpoint, batch_id - 1).unionByName(batch).withColumn("_row", F.monotonically_increasing_id()))
+        rows = stored(batch.withColumn("_row", F.monotonically_increasing_id()))
         newest = rows.agg(F.max("received_at")).first()[0]
         late = F.col("received_at") == F.lit(newest).cast("timestamp_ntz")
-        _settle(rows.where(~late), table, sink, checkpoint, f"batch-{batch_id}")
+        step = f"after-{batch_id - 1}/batch"
+        _decide(rows.where(~late), table, sink, checkpoint, step, apart_from=step)
         rows.where(late).drop("_row").write.mode("overwrite").parquet(f"{checkpoint}-held/batch-{batch_id}")
 
     return write
@@ -144,14 +164,19 @@ def start_order_import(
 
 
 def finish_order_import(spark: SparkSession, table: OrderTable, sink: str, checkpoint: str) -> None:
-    """Decide the rows that the last micro-batch held back, once no more files will come."""
+    """Decide the rows that the last micro-batch held back, once no more rows with their time will come.
+
+    Call it while the stream is stopped. Each micro-batch's rows are decided once,
+    however often this is called, and a later start of the stream leaves them as they are.
+    """
     held = read_or_empty(spark, f"{checkpoint}-held", CONVERTED)
-    if held.isEmpty():
-        return
     # Every micro-batch takes up what the one before held back, so only the last one's rows are open.
-    held = held.withColumn("_batch", F.regexp_extract("_metadata.file_path", r"batch-(\d+)/", 1).cast("int"))
-    rows = held.join(F.broadcast(held.agg(F.max("_batch").alias("_batch"))), "_batch").drop("_batch")
-    _settle(stored(rows.withColumn("_row", F.monotonically_increasing_id())), table, sink, checkpoint, "last")
+    last = held.agg(F.max(F.regexp_extract("_metadata.file_path", r"batch-(\d+)/", 1).cast("bigint"))).first()[0]
+    if last is None or _finished(spark, table, sink, checkpoint, last):
+        return
+    rows = stored(_held(spark, checkpoint, last).withColumn("_row", F.monotonically_increasing_id()))
+    # A micro-batch that failed halfway may have decided these rows too; it will be repeated without them.
+    _decide(rows, table, sink, checkpoint, f"after-{last}/finish", apart_from=f"after-{last}")
 
 
 def decisions(spark: SparkSession, sink: str) -> DataFrame:
