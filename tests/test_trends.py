@@ -96,6 +96,13 @@ def test_returned_units_come_from_the_oldest_sale_left(spark):
         (1, 0, 2.0), (3, 0, 7.0), (3, 4, 2.0), (4, 2, 3.0), (4, 4, 2.0)]
 
 
+def test_recommendations_by_join_are_the_same(spark, odd_dir):
+    whole = read_star(spark, odd_dir)
+    star = Star(whole.order_dim, whole.product_dim, whole.shipment_dim, whole.sales_fact.where("customer_key % 8 = 0"))
+    table, joined = (sorted(recommendations.product_recommendations(star, 5, most).collect()) for most in (1 << 24, 0))
+    assert [r[:3] for r in table] == [r[:3] for r in joined] and np.allclose([r[3] for r in table], [r[3] for r in joined])
+
+
 def test_empty_star(spark):
     star = empty_star(spark)
     for analysis in (trends.discount_effect, trends.sales_forecast, timing.reorder_time, timing.unusual_sales_days, cube.sales_cube,
