@@ -144,37 +144,37 @@ def _classed(docs: DataFrame, numbers: Vocabulary, member: np.ndarray, known: np
     Stored, so that training and scoring need not split the texts again.
     """
     shared = docs.sparkSession.sparkContext.broadcast((numbers, member.astype(np.uint16), known, base_part, word_part))
-    schema = pa.schema([("doc_id", pa.int64()), ("training", pa.bool_()), ("members", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("members", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, member, known, base_part, word_part = shared.value
         for batch in batches:
             out = []
-            for doc_id, training, text in rows(batch, "doc_id", "training", "text"):
+            for row, doc_id, training, text in rows(batch, "row", "doc_id", "training", "text"):
                 words = _words(text)
                 x = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
                 rare = x[x < 0]
                 x[x < 0] = numbers.size + rare % ENDINGS
-                out.append((doc_id, training, member[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
+                out.append((row, doc_id, training, member[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
             if out:
                 yield batch_of(schema, *zip(*out))
 
-    return stored(docs.mapInArrow(run, "doc_id bigint, training boolean, members binary, n_tokens bigint, n_known bigint, "
+    return stored(docs.mapInArrow(run, "row bigint, doc_id bigint, training boolean, members binary, n_tokens bigint, n_known bigint, "
                                        "base_score double, score double, rare array<bigint>"))
 
 
 def _scored(read: DataFrame, network: Network) -> DataFrame:
     """Adds the log10 probability that the network gives every document to its score."""
     shared = read.sparkSession.sparkContext.broadcast(network)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found, others in _chunks(batches, *schema.names):
             *same, score = zip(*others)
             yield batch_of(schema, *same, shared.value.score(found) + score)
 
-    return stored(read.select("members", *schema.names).mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
+    return stored(read.select("members", *schema.names).mapInArrow(run, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
 
 
 def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataFrame:
@@ -186,9 +186,9 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     being the token's count, N all tokens and V different ones in training.
     ``score`` is the log10 probability under the model. ``rounds`` is the number
     of shares in which the network sees the training documents, with the weights
-    averaged after each.
+    averaged after each. Rows that share a doc_id are scored each on their own.
     """
-    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = docs.where("training")
     counts = stored(_counts(learned))
     ending = F.pmod("key", F.lit(ENDINGS)).cast("int")
@@ -231,11 +231,11 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     n = F.coalesce("n", F.lit(0))
     in_class = F.element_at(F.lit(class_log.tolist()), F.pmod("key", F.lit(ENDINGS)).cast("int") + 1)
     looked_up = (
-        read.select("doc_id", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("doc_id")
+        read.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row")
         .agg(F.count("n").alias("more_known"), F.sum(F.log10(n + 0.5) - all_log).alias("more_base"), F.sum(F.log10(n + 0.5) - in_class).alias("more_score"))
     )
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.join(looked_up, "doc_id", "left").select(
+    return scored.join(looked_up, "row", "left").select(
         "doc_id", "n_tokens", plus("n_known", "more_known"), F.lit(n_all).cast("bigint").alias("train_tokens"),
         plus("base_score", "more_base"), plus("score", "more_score"))
 

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 LANES = 128
+# Scoring changes no weights, so it can take more texts side by side, which costs less for each.
+SCORED_LANES = 384
 STEPS = 32
 AT_ONCE = 8
 
 
-def lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Windows of (classes, text numbers), each ``STEPS`` by as many lanes as still have text.
+def lanes(texts: list[np.ndarray], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of (classes, text numbers), each ``STEPS`` by as many lanes, ``most`` at first, as still have text.
 
     The longest texts are dealt first, each to the emptiest lane. Places after
     the end of a lane have text number -1.
     """
-    load = [(0, k) for k in range(min(LANES, len(texts)))]
+    load = [(0, k) for k in range(min(most, len(texts)))]
     held: list[list[int]] = [[] for _ in load]
     for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
         size, k = heapq.heappop(load)
@@ -41,6 +44,24 @@ def lanes(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield token[:live, at:at + STEPS].T, text[:live, at:at + STEPS].T
 
 
+class Within(NamedTuple):
+    """The places whose class has several members, class by class, with a row of weights over those members for each.
+
+    All rows stand in ``raw``, one after the other, as ``width`` says; ``at`` is
+    where each place's own member is. ``blocks`` has, for every class, its places
+    from and to, its first and last member, and its part of ``raw``.
+    """
+
+    places: np.ndarray
+    states: np.ndarray
+    members: np.ndarray
+    blocks: list[tuple[int, int, int, int, np.ndarray]]
+    raw: np.ndarray
+    width: np.ndarray
+    sums: np.ndarray
+    at: np.ndarray
+
+
 class Network:
     """Predicts the next class from all classes before it; ``end`` closes each text and precedes the first word.
 
@@ -57,6 +78,7 @@ class Network:
         self.weights = [small(n, 3 * hidden), small(hidden, 3 * hidden), small(hidden, n) * 0, np.log(share).astype(np.float32)]
         self.class_of = np.arange(n) if class_of is None else class_of
         bounds = np.searchsorted(self.class_of, np.arange(n + 1)).tolist()
+        self.first, self.size = np.array(bounds[:-1]), np.diff(bounds)
         self.blocks = [(k, a, b) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b - a > 1]
         if self.blocks:
             self.weights += [small(len(self.class_of), hidden) * 0, np.log(part).astype(np.float32)]
@@ -107,21 +129,30 @@ class Network:
         np.exp(raw, out=raw)
         return raw, raw @ np.ones(raw.shape[1], raw.dtype)
 
-    def _within(self, token: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, int, int, np.ndarray]]:
-        """For every class of several members: the places that have it, its first and last member, and their probabilities."""
-        if not self.blocks:
-            return
+    def _within(self, token: np.ndarray, state: np.ndarray) -> Within | None:
+        """Weights of the members of each place's class, if any class has several; the arrays hold until the next call."""
         classes = self.class_of[token]
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(len(self.weights[3]) + 1))
+        places = np.flatnonzero(self.size[classes] > 1)
+        if not len(places):
+            return None
+        places = places[np.argsort(classes[places], kind="stable")]
+        own = classes[places]
+        width = self.size[own]
+        start = np.cumsum(width) - width
+        # The last column takes the bias, so one product gives all of a class.
+        states = np.column_stack([state[places], np.ones(len(places), np.float32)])
+        members = np.column_stack(self.weights[4:6])
+        raw, ends, blocks = self._space("raw", int(width.sum())), np.searchsorted(own, np.arange(len(self.size) + 1)).tolist(), []
         for k, a, b in self.blocks:
-            places = order[ends[k]:ends[k + 1]]
-            if len(places):
-                chance = state[places] @ self.weights[4][a:b].T + self.weights[5][a:b]
-                chance -= chance.max(1, keepdims=True)
-                np.exp(chance, out=chance)
-                chance /= chance.sum(1, keepdims=True)
-                yield places, a, b, chance
+            i, j = ends[k], ends[k + 1]
+            if i < j:
+                part = raw[start[i]:start[i] + (j - i) * (b - a)].reshape(j - i, b - a)
+                blocks.append((i, j, a, b, np.matmul(states[i:j], members[a:b].T, out=part)))
+        if np.abs(members).sum(1).max() > 80:
+            raw -= np.repeat(np.maximum.reduceat(raw, start), width)
+        np.exp(raw, out=raw)
+        at = start + token[places] - self.first[own]
+        return Within(places, states, members, blocks, raw, width, np.add.reduceat(raw, start), at)
 
     def gradient(self, token: np.ndarray, before: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean negative log-likelihood over a window, cut off at its start; and the last state."""
@@ -141,13 +172,17 @@ class Network:
             d_out += states.T @ wrong
             d_bias += wrong.sum(0)
         d_members = [np.zeros_like(w) for w in self.weights[4:]]
-        members, states, all_back = token.ravel(), new.reshape(-1, h), back.reshape(-1, h)
-        for places, a, b, wrong in self._within(members, states):
-            counts = real.ravel()[places] / n_real
-            wrong *= counts[:, None]
-            wrong[np.arange(len(wrong)), members[places] - a] -= counts
-            all_back[places] += wrong @ self.weights[4][a:b]
-            d_members[0][a:b], d_members[1][a:b] = wrong.T @ states[places], wrong.sum(0)
+        if within := self._within(token.ravel(), new.reshape(-1, h)):
+            counts = real.ravel()[within.places] / n_real
+            wrong = within.raw
+            wrong *= np.repeat(counts / within.sums, within.width)
+            wrong[within.at] -= counts
+            down = np.empty_like(within.states)
+            for i, j, a, b, part in within.blocks:
+                np.matmul(part, within.members[a:b], out=down[i:j])
+                slope = part.T @ within.states[i:j]
+                d_members[0][a:b], d_members[1][a:b] = slope[:, :h], slope[:, h]
+            back.reshape(-1, h)[within.places] += down[:, :h]
         z, r, n = gates[:, 0], gates[:, 1], gates[:, 2]
         # How a change of the state after a step acts on what goes into its gates; only the sum over steps is sequential.
         slope = (1 - z) * (1 - n * n)
@@ -161,17 +196,17 @@ class Network:
         order = np.argsort(before.ravel(), kind="stable")
         same = before.ravel()[order]
         first = np.flatnonzero(np.diff(same, prepend=-1))
-        d_into, d_across = np.zeros_like(into), np.zeros_like(across)
-        for k, acts in enumerate((through[:, 0], through[:, 1], slope)):
-            part = slice(k * h, k * h + h)
-            d_across[:, part] = old.reshape(-1, h).T @ (through[:, k] * total).reshape(-1, h)
-            d_into[same[first], part] = np.add.reduceat((acts * total).reshape(-1, h)[order], first, axis=0)
+        moved = [(through[:, k] * total).reshape(-1, h) for k in range(3)]
+        d_across = old.reshape(-1, h).T @ np.concatenate(moved, axis=1)
+        moved[2] = (slope * total).reshape(-1, h)
+        d_into = np.zeros_like(into)
+        d_into[same[first]] = np.add.reduceat(np.concatenate(moved, axis=1)[order], first, axis=0)
         return [d_into, d_across, d_out, d_bias, *d_members], new[-1]
 
-    def _windows(self, texts: list[np.ndarray]) -> Iterator[tuple]:
+    def _windows(self, texts: list[np.ndarray], most: int) -> Iterator[tuple]:
         """The windows of ``lanes`` with the class before each place and where texts begin."""
         last = None
-        for token, text in lanes(texts):
+        for token, text in lanes(texts, most):
             k = token.shape[1]
             last = (np.full(k, self.end), np.full(k, -2)) if last is None else (last[0][:k], last[1][:k])
             fresh = text != np.vstack([last[1], text[:-1]])
@@ -182,7 +217,7 @@ class Network:
     def train(self, texts: list[np.ndarray], rate: float = 0.01) -> None:
         """One pass of truncated backpropagation through time, with Adam."""
         state = np.zeros((min(LANES, len(texts)), self.hidden), np.float32)
-        for token, before, fresh, text in self._windows(texts):
+        for token, before, fresh, text in self._windows(texts, LANES):
             slopes, state = self.gradient(token, before, fresh, text >= 0, state[:token.shape[1]])
             self.updates += 1
             step = rate * (1 - 0.999**self.updates) ** 0.5 / (1 - 0.9**self.updates)
@@ -194,14 +229,13 @@ class Network:
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 likelihood of every text."""
         out = np.zeros(len(texts) + 1)
-        state = np.zeros((min(LANES, len(texts)), self.hidden), np.float32)
-        for token, before, fresh, text in self._windows(texts):
+        state = np.zeros((min(SCORED_LANES, len(texts)), self.hidden), np.float32)
+        for token, before, fresh, text in self._windows(texts, SCORED_LANES):
             new = self._forward(before, fresh, state[:token.shape[1]])[1]
             state = new[-1]
             parts = ((self._output(new[t:t + AT_ONCE]), self.class_of[token[t:t + AT_ONCE].ravel()]) for t in range(0, len(token), AT_ONCE))
             chance = np.concatenate([output[np.arange(len(own)), own] / sums for (output, sums), own in parts])
-            members = token.ravel()
-            for places, a, _, within in self._within(members, new.reshape(-1, self.hidden)):
-                chance[places] *= within[np.arange(len(places)), members[places] - a]
+            if within := self._within(token.ravel(), new.reshape(-1, self.hidden)):
+                chance[within.places] *= within.raw[within.at] / within.sums
             out += np.bincount(text.ravel() + 1, np.log10(np.maximum(chance, 1e-30, dtype=np.float64)), len(out))
         return out[1:]

@@ -54,6 +54,15 @@ def test_members_of_a_class_depend_on_the_text():
     assert sum(10 ** (network.score(every) - network.score([np.array([1])] * 6))) == pytest.approx(1, rel=1e-3)
 
 
+def test_rows_that_share_an_id_are_scored_alone(spark):
+    common = " ".join(f"w{i}" for i in range(70))
+    # So many different words that the rarest are looked up by a join.
+    many = [(i, " ".join(f"x{i}y{k}" for k in range(700)), "en", "a", 0) for i in range(100)]
+    docs = spark.createDataFrame([*many, (500, "never seen " + common, "en", "a", 0), (501, "never seen " + common, "en", "a", 0), (501, "never seen " + common, "en", "a", 0)], COLUMNS)
+    got = [tuple(r)[1:] for r in score_documents(docs, F.col("doc_id") < 500).where("doc_id >= 500").collect()]
+    assert len(got) == 3 and all(g == pytest.approx(got[0], rel=1e-6) for g in got)
+
+
 def test_exchanged_words_change_the_score(spark):
     common = " ".join(f"w{i}" for i in range(100))
     texts = [f"{common} {common} w1 xab w2 yab"] * 300 + ["w1 xab w2 yab", "w1 yab w2 xab"]
