@@ -48,8 +48,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    left = remove_repeats(_numbered(docs), carry=True)
+    """Documents without the strings of 250 bytes or more that occur more than once.
+
+    Passages of over 50 words are at least as long.
+    """
+    left = remove_repeats(_numbered(docs), length=250, carry=True)
     return with_text(docs, left.withColumn("row", F.col("row.original")))
 
 
