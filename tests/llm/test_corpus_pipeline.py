@@ -1,5 +1,7 @@
 """The stages in a row, on documents with odd rows and extra columns."""
 
+import random
+
 from corpus_pipeline import STAGES, run
 from tests.llm.corpus import documents, frame
 
@@ -36,3 +38,17 @@ def test_rows_that_share_an_id(spark):
     assert sorted((r["doc_id"], r["text"]) for r in docs.collect()) == [(5, a), (5, b), (6, c)]
     twice = frame(spark, [(9, t, "en", "a", len(t)) for t in (c, d + d)])
     assert {r["text"] for r in dict(STAGES)["repeated strings"](spark, twice, "").collect()} == {c, ""}
+
+
+def test_shared_passages_go_and_clean_documents_stay(spark):
+    rng = random.Random(8)
+    # Made up for the test: words about as long as those of natural text.
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklmno", k=rng.randint(3, 8))) for _ in range(n))
+    passages = [words(n) for n in range(51, 61)]
+    holding = {i: f"{words(60)} {passages[i % 10]} {words(60)}" for i in range(30)}
+    clean = {i: words(150) for i in range(30, 50)}
+    docs = frame(spark, [(i, t, "en", "a", len(t)) for i, t in (holding | clean).items()])
+    left = {r["doc_id"]: r["text"] for r in dict(STAGES)["repeated strings"](spark, docs, "").collect()}
+    assert {i: left[i] for i in clean} == clean
+    assert not any(p in left[i] for i in holding for p in passages)
+    assert all(len(left[i]) <= len(holding[i]) - len(passages[i % 10]) for i in holding)

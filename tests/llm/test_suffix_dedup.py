@@ -48,3 +48,14 @@ def test_index_finds_all_positions():
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_removal_shows_in_its_own_column(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghijklmno", k=6)) for _ in range(n))
+    passage = words(80)
+    texts = [f"{words(70)} {passage} {words(70)}" for _ in range(4)] + [words(200) for _ in range(4)]
+    got = {r["doc_id"]: r for r in remove_repeats(frame(spark, [(i, t, "en", "a", 0) for i, t in enumerate(texts)])).collect()}
+    assert [got[i]["n_bytes"] for i in got] == [len(texts[i]) for i in got]
+    assert all(got[i]["n_removed"] >= len(passage) and passage not in got[i]["kept_text"] for i in range(4))
+    assert all(got[i]["n_removed"] == 0 and got[i]["kept_text"] == texts[i] for i in range(4, 8))
