@@ -102,9 +102,11 @@ class Network:
 
         The arrays hold until the next call.
         """
-        h, across = self.hidden, self._by_gate(self.weights[1])
+        # The logistic function is a hyperbolic tangent of half the input, so the inputs of its two gates are halved here.
+        half = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
+        h, across = self.hidden, self._by_gate(self.weights[1]) * half
         given = self._space("given", 3, *before.shape, h)
-        for k, weights in enumerate(self._by_gate(self.weights[0]).astype(np.float32)):
+        for k, weights in enumerate((self._by_gate(self.weights[0]) * half).astype(np.float32)):
             np.take(weights, before, axis=0, out=given[k], mode="clip")
         old, new, mixed = (self._space(name, *before.shape, h) for name in ("old", "new", "mixed"))
         gates = self._space("gates", len(before), 3, before.shape[1], h)
@@ -112,8 +114,10 @@ class Network:
             old[t] = state
             old[t, fresh[t]] = 0
             carried = old[t] @ across
-            # The logistic function, as a hyperbolic tangent of half the input.
-            gates[t, :2] = np.tanh((given[:2, t] + carried[:2]) / 2) / 2 + np.float32(0.5)
+            carried[:2] += given[:2, t]
+            np.tanh(carried[:2], out=gates[t, :2])
+            gates[t, :2] *= np.float32(0.5)
+            gates[t, :2] += np.float32(0.5)
             mixed[t] = carried[2]
             gates[t, 2] = np.tanh(given[2, t] + gates[t, 1] * mixed[t])
             new[t] = state = gates[t, 2] + gates[t, 0] * (old[t] - gates[t, 2])
