@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import cleaning, conform, cube, customers, dashboard, exploration, history, lines, orders, overview as overview_plan
-from martlens.plans import products, quality, recommendations, refresh, returns, segments, shipping, sql_functions, timing, trends
+from martlens.plans import by_order, cleaning, conform, cube, customers, dashboard, exploration, history, lines, orders, overview as overview_plan
+from martlens.plans import products, quality, recommendations, refresh, returns, segments, shipping, sketches, sql_functions, timing, trends, yearly_update
 from martlens.schema import Star
 from martlens.session import new_run_dir, shared_dir, stored
 from martlens.sources.star import read_order_import, read_star, stream_path, table_path
@@ -341,3 +341,27 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommendations.product_recommendations(read_star(spark, root))
+
+
+def star_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Store orders and sales lines by order key, and return every order with its totals from there."""
+    star = read_star(spark, root)
+    return by_order.order_totals(by_order.store_by_order(star, new_run_dir(spark, "by_order"), by_order.bucket_count(star)))
+
+
+def yearly_sales_update(spark: SparkSession, root: str) -> DataFrame:
+    """Bring yearly sales of the staged star up to date with its corrected and cleaned load."""
+    run, staged = new_run_dir(spark, "yearly_sales"), read_star(spark, root)
+    buckets = by_order.bucket_count(staged)
+    before = by_order.store_by_order(staged, f"{run}/before", buckets)
+    totals = stored(yearly_update.yearly_totals(before))
+    table = conform.OrderTable(table_path(root, "order_dim"), f"{run}/appended", f"{run}/changes")
+    conform.apply_order_corrections(spark, read_order_import(spark, root), table)
+    cleaning.clean_star(spark, Star(table.read(spark), staged.product_dim, staged.shipment_dim, staged.sales_fact), f"{run}/cleaned")
+    after = by_order.store_by_order(read_star(spark, f"{run}/cleaned/clean"), f"{run}/after", buckets)
+    return yearly_update.yearly_sales(yearly_update.updated_totals(totals, yearly_update.yearly_changes(before, after)))
+
+
+def customer_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of each month's customers; return those active in every month and in the year up to it."""
+    return sketches.active_customers(stored(sketches.monthly_sketches(read_star(spark, root)), "customer_sketches"))

@@ -13,6 +13,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Tables stored in sorted buckets are not sorted again before a join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 

@@ -27,6 +27,7 @@ COLUMNS = {
     "customer_lines": "order_key bigint, customer_key bigint",
     "customer_lines_by_year": "customer_key bigint, count_2009 bigint, count_2010 bigint, count_2011 bigint, count_2012 bigint",
     "customer_segments": "customer_key bigint, orders bigint, sales decimal(38,4), last_order date, segment int",
+    "customer_sketches": "month date, customers bigint, customers_in_span bigint",
     "customer_tiles": "customer_key bigint, sales decimal(38,4), tile int",
     "customer_top_products": "product_key bigint, customer_key bigint, quantity double, sales decimal(38,4), profit double",
     "customer_year_sales": "customer_key bigint, year int, sales decimal(38,4)",
@@ -70,9 +71,11 @@ COLUMNS = {
     "shipping_lag": "order_no bigint, order_ts timestamp_ntz, ship_ts timestamp_ntz, lag_days int",
     "sql_customer_top_products": "product_key bigint, customer_key bigint, quantity double, sales decimal(38,4), profit double",
     "sql_mode_top_products": "product_key bigint, ship_mode string, quantity double, sales decimal(38,4), profit double",
+    "star_by_order": "order_key bigint, order_no bigint, order_ts timestamp_ntz, priority string, lines bigint, sales decimal(38,4), profit double",
     "top_products_per_mode": "ship_mode string, product_key bigint, profit double",
     "unprofitable_subcategories": "sub_category string, sales decimal(38,4), profit double, margin double",
     "unusual_sales_days": "day date, sales decimal(38,4), usual double, deviation double",
+    "yearly_sales_update": "customer_key bigint, year int, sales decimal(38,4)",
 }
 
 
