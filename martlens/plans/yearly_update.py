@@ -26,7 +26,8 @@ def _summed(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 def _entries(star: Star, sign: int = 1) -> DataFrame:
     """Every dated sales line as an entry that adds it to the totals or, with ``sign`` -1, takes it off."""
-    # Under a name of its own the key stays known as what the union of two loads is stored by.
+    # Under a name of its own the key stays known as what the union of two loads is stored by. This needs the
+    # joins below the union: Spark reads a union of bare bucketed scans one after the other, yet takes it for grouped.
     return dated_lines(star).select(
         F.col("order_key").alias("of_order"), "customer_key", F.year("order_ts").alias("year"), (F.col("sales") * sign).cast(MONEY).alias("sales"),
         F.lit(sign).alias("lines"), F.when(F.col("sales").isNotNull(), sign).otherwise(0).alias("lines_with_sales"))

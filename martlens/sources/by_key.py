@@ -9,15 +9,35 @@ long as it takes to open it; the files stay.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_by_key(df: DataFrame, key: str, buckets: int, path: str) -> None:
-    """Write ``df`` to the new folder ``path``, one file for each bucket that has rows."""
+ORDERED = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
+
+@contextmanager
+def ordered_buckets(spark: SparkSession) -> Iterator[None]:
+    """Plans made inside take buckets as sorted, as they were written, and don't sort them again."""
+    before = spark.conf.get(ORDERED)
+    spark.conf.set(ORDERED, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(ORDERED, before)
+
+
+def write_by_key(df: DataFrame, key: str, buckets: int, path: str, grouped: bool = False) -> None:
+    """Write ``df`` to the new folder ``path``, one file for each bucket that has rows.
+
+    With ``grouped``, the rows come from a grouping or join by ``key`` and are
+    not dealt out again.
+    """
     name = f"by_key_{uuid.uuid4().hex}"
-    dealt = df.repartition(buckets, key)
+    dealt = df if grouped else df.repartition(buckets, key)
     dealt.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     df.sparkSession.sql(f"DROP TABLE {name}")
 
