@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm.common import and_row, batch_of, read_table, rows, stored, texts, with_row
+from martlens.llm.common import and_row, batch_of, new_path, read_table, rows, stored, texts, with_row
+from martlens.sources.by_key import ordered_buckets, read_by_key, write_by_key
 
 BLANKS = b" \t\n\v\f\r"
 
@@ -49,7 +50,11 @@ def line_hashes(docs: DataFrame, least: int) -> DataFrame:
 
 
 class LineRuns:
-    """The index: for every level a list of sorted runs (line, docs, last_doc)."""
+    """The index: for every level a list of sorted runs (line, docs, last_doc).
+
+    Runs are stored in sorted buckets, as many as there are shuffle partitions,
+    so joining them neither moves nor sorts their lines.
+    """
 
     def __init__(self, least: int = 20, min_docs: int = 3, fanout: int = 4):
         self.least, self.min_docs, self.fanout = least, min_docs, fanout
@@ -63,6 +68,9 @@ class LineRuns:
         both = runs[0]
         for run in runs[1:]:
             both = both.union(run)
+        if len(runs) > 1:
+            # Spark can take a union of bucketed scans for grouped when it reads them one after the other.
+            both = both.repartition("line")
         return both.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
 
     def add(self, batch: DataFrame) -> None:
@@ -73,10 +81,18 @@ class LineRuns:
             new = new.join(run.where(F.col("docs") >= self.min_docs).hint("merge"), "line", "left_anti")
         self._put(0, new)
 
+    @staticmethod
+    def _stored(run: DataFrame) -> DataFrame:
+        spark, path = run.sparkSession, new_path(run.sparkSession)
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with ordered_buckets(spark):
+            write_by_key(run, "line", buckets, path, grouped=True)
+        return read_by_key(spark, run.schema, "line", buckets, path)
+
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stored(run.sortWithinPartitions("line")))
+        self.levels[level].append(self._stored(run))
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._put(level + 1, self._merged(full))
