@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlens.llm.common import and_row, batch_of, new_path, read_table, rows, stored, texts, with_row
 from martlens.sources.by_key import ordered_buckets, read_by_key, write_by_key
@@ -50,49 +51,43 @@ def line_hashes(docs: DataFrame, least: int) -> DataFrame:
 
 
 class LineRuns:
-    """The index: for every level a list of sorted runs (line, docs, last_doc).
+    """The index: for every level the folders of its sorted runs (line, docs, last_doc).
 
     Runs are stored in sorted buckets, as many as there are shuffle partitions,
     so joining them neither moves nor sorts their lines.
     """
 
-    def __init__(self, least: int = 20, min_docs: int = 3, fanout: int = 4):
-        self.least, self.min_docs, self.fanout = least, min_docs, fanout
-        self.levels: list[list[DataFrame]] = [[]]
+    schema = T.StructType().add("line", T.BinaryType()).add("docs", T.LongType()).add("last_doc", T.LongType())
 
-    def runs(self) -> list[DataFrame]:
+    def __init__(self, spark: SparkSession, least: int = 20, min_docs: int = 3, fanout: int = 4):
+        self.spark, self.least, self.min_docs, self.fanout = spark, least, min_docs, fanout
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[str]] = [[]]
+
+    def runs(self) -> list[str]:
         return [run for level in self.levels for run in level]
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        both = runs[0]
-        for run in runs[1:]:
-            both = both.union(run)
-        if len(runs) > 1:
-            # Spark can take a union of bucketed scans for grouped when it reads them one after the other.
-            both = both.repartition("line")
-        return both.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+    def _merged(self, runs: list[str]) -> DataFrame:
+        """The runs as one. They are read as plain files, since Spark can mistake a union of bucketed scans for grouped."""
+        lines = self.spark.read.schema(self.schema).parquet(*runs)
+        return lines.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
 
     def add(self, batch: DataFrame) -> None:
         """Index a batch of documents, all with smaller ids than those indexed before."""
         new = line_hashes(batch, self.least).groupBy("line").agg(
             F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("last_doc"))
-        for run in self.runs():
+        for path in self.runs():
+            run = read_by_key(self.spark, self.schema, "line", self.buckets, path)
             new = new.join(run.where(F.col("docs") >= self.min_docs).hint("merge"), "line", "left_anti")
         self._put(0, new)
 
-    @staticmethod
-    def _stored(run: DataFrame) -> DataFrame:
-        spark, path = run.sparkSession, new_path(run.sparkSession)
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        with ordered_buckets(spark):
-            write_by_key(run, "line", buckets, path, grouped=True)
-        return read_by_key(spark, run.schema, "line", buckets, path)
-
     def _put(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(self._stored(run))
+        path = new_path(self.spark)
+        with ordered_buckets(self.spark):
+            write_by_key(run, "line", self.buckets, path, grouped=True)
+        self.levels[level].append(path)
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._put(level + 1, self._merged(full))
@@ -123,7 +118,7 @@ def dedup_lines(docs: DataFrame, least: int = 20, min_docs: int = 3, batches: in
     their own but keep and lose the same lines. ``carry`` adds the document's
     other columns as ``row``.
     """
-    index = LineRuns(least, min_docs)
+    index = LineRuns(docs.sparkSession, least, min_docs)
     for batch in _batches(docs.select("doc_id", "text"), batches):
         index.add(batch)
     lost = (

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from martlens.llm.line_dedup import dedup_lines
+from martlens.llm.line_dedup import LineRuns, dedup_lines
 from tests.llm.corpus import COLUMNS, documents, frame
 
 BLANKS = " \t\n\v\f\r"
@@ -39,3 +39,15 @@ def test_matches_direct_computation(spark, seed, batches):
 
 def test_empty_table(spark):
     assert dedup_lines(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_merged_runs_hold_every_line_once(spark):
+    docs = frame(spark, [(i, "a line that every document has\n" + f"and one that three have {i // 3}", None, None, 1) for i in range(60)])
+    index = LineRuns(spark, fanout=2)
+    for low in range(50, -1, -10):
+        index.add(docs.where(f"doc_id BETWEEN {low} AND {low + 9}"))
+    assert [len(level) for level in index.levels] == [0, 1, 1]
+    for run in index.runs():
+        lines = spark.read.parquet(run)
+        assert lines.count() == lines.select("line").distinct().count()
+    assert index.repeated().count() == 21
