@@ -43,7 +43,12 @@ def write_by_key(df: DataFrame, key: str, buckets: int, path: str, grouped: bool
 
 
 def read_by_key(spark: SparkSession, schema: T.StructType, key: str, buckets: int, path: str) -> DataFrame:
-    """The table that :func:`write_by_key` wrote with the same arguments."""
+    """The table that :func:`write_by_key` wrote with the same arguments.
+
+    Don't group a union of such tables by the key as it is: where Spark 4.1 reads
+    bare bucketed scans one after the other, it still takes them for grouped and
+    leaves equal keys apart. Read the files as plain Parquet for that.
+    """
     name = f"by_key_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     location = path.replace("\\", "\\\\").replace("'", "\\'")
