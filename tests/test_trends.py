@@ -119,3 +119,13 @@ def test_large_n_is_not_numbered_in_one_task(spark, sf001):
         assert len(shares) == 2 and "pmod" in shares[1] or "_w0" in shares[1], plan
         every = call(spark, star, whole, 10**6).collect()
         assert top.collect() == every[:5000]
+
+
+def test_sales_cube_moves_no_line_for_small_tables_or_subtotals(spark, sf001, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    kept, store = [], cube.stored
+    monkeypatch.setattr(cube, "stored", lambda df: kept.append(plan(df)) or store(df))
+    result = plan(cube.sales_cube(read_star(spark, sf001)))
+    # The last table stored has the lines with their details.
+    assert "hashpartitioning(product_key" not in kept[-1]
+    assert "Expand" not in result
