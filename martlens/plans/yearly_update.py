@@ -10,6 +10,8 @@ changed orders reach the totals.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ from martlens.schema import Star
 SUMS = ("sales", "lines", "lines_with_sales")
 
 
+def needed(star: Star) -> Star:
+    """The star with the columns of orders and sales lines that yearly sales are made from."""
+    return replace(star, order_dim=star.order_dim.select("order_key", "order_ts"), sales_fact=star.sales_fact.select("order_key", "customer_key", "sales"))
+
+
 def _summed(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(c).cast(MONEY if c == "sales" else "bigint").alias(c) for c in SUMS))
 
