@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import copy
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,33 +30,22 @@ ENDINGS = 32
 FREQUENT = 1 << 16
 PREDICTED = 1 << 12
 TOKENS_AT_ONCE = 1 << 21
-CACHED_WORDS = 1 << 19
 
 
-def word_key(word: bytes) -> int:
-    """A negative 64-bit key of a word, whose lowest bits are the class of its ending."""
-    return (xxhash.xxh3_64_intdigest(word) >> 6 << 5 | zlib.crc32(word[-2:]) % ENDINGS) - (1 << 63)
+def word_keys(words: pa.BinaryArray) -> np.ndarray:
+    """A negative 64-bit key of every word, whose lowest bits are the class of its ending."""
+    ends = pc.binary_slice(words, -2, np.iinfo(np.int64).max).dictionary_encode()
+    ending = np.array([zlib.crc32(end) % ENDINGS for end in ends.dictionary.to_pylist()], np.uint64)[ends.indices.to_numpy()]
+    key = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+    return (key >> np.uint64(6) << np.uint64(5) | ending | np.uint64(1 << 63)).view(np.int64)
 
 
-class Vocabulary(dict):
-    """A frequent word's place by count, or any other word's key, which is negative."""
-
-    def __init__(self, keys: list[int]):
-        super().__init__()
-        self.places, self.size = {key: k for k, key in enumerate(keys)}, len(keys)
-
-    def __missing__(self, word: bytes) -> int:
-        key = word_key(word)
-        number = self.places.get(key, key)
-        if len(self) < CACHED_WORDS:
-            self[word] = number
-        return number
-
-    def classes(self) -> np.ndarray:
-        """The class of every place, own classes first, and then of words of each ending."""
-        own = min(OWN, self.size)
-        rest = np.array([key % ENDINGS for key in list(self.places)[own:]], np.int32)
-        return np.concatenate([np.arange(own), own + rest, own + np.arange(ENDINGS)]).astype(np.int32)
+def _places(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of every key in ``frequent``, or after its end the place for all other words with the same ending."""
+    order = np.argsort(frequent)
+    at = np.searchsorted(frequent, keys, sorter=order)
+    place = np.append(order, 0)[at]
+    return np.where(np.append(frequent, 0)[place] == keys, place, len(frequent) + keys % ENDINGS)
 
 
 def _members(classes: np.ndarray, own: int, predicted: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +60,15 @@ def _members(classes: np.ndarray, own: int, predicted: int) -> tuple[np.ndarray,
     return np.concatenate([member[:own], member[own + ENDINGS:], rare[classes[predicted:] - own]]), class_of[order]
 
 
-def _words(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of the different words of all texts, which of them each token is, and where each text's tokens start.
+
+    The space that closes every text leaves an empty word at its end, the end token.
+    """
+    text = pc.ascii_lower(pc.ascii_ltrim_whitespace(batch.column("text").cast(pa.binary()).view(pa.string())))
+    words = pc.ascii_split_whitespace(text)
+    tokens = words.flatten().view(pa.binary()).dictionary_encode()
+    return word_keys(tokens.dictionary), tokens.indices.to_numpy(), words.offsets.to_numpy()
 
 
 def _counts(docs: DataFrame) -> DataFrame:
@@ -80,14 +76,9 @@ def _counts(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
         for batch in batches:
-            for (text,) in rows(batch, "text"):
-                seen.update(_words(text))
-                if len(seen) > CACHED_WORDS:
-                    yield batch_of(schema, map(word_key, seen), seen.values())
-                    seen = Counter()
-        yield batch_of(schema, map(word_key, seen), seen.values())
+            keys, token, _ = _words(batch)
+            yield batch_of(schema, keys, np.bincount(token, minlength=len(keys)))
 
     return docs.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -138,27 +129,30 @@ def _trained(docs: DataFrame, network: Network) -> list[np.ndarray]:
     return [x.reshape(w.shape).astype(np.float32) for x, w in zip(np.split(flat, np.cumsum(sizes)[:-1]), network.weights)]
 
 
-def _classed(docs: DataFrame, numbers: Vocabulary, member: np.ndarray, known: np.ndarray, base_part: np.ndarray, word_part: np.ndarray) -> DataFrame:
+def _classed(docs: DataFrame, frequent: np.ndarray, member: np.ndarray, known: np.ndarray, base_part: np.ndarray, word_part: np.ndarray) -> DataFrame:
     """Every document as the network's members for its words, two bytes each, with what word counts add to its scores.
 
     Stored, so that training and scoring need not split the texts again.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((numbers, member.astype(np.uint16), known, base_part, word_part))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, member.astype(np.uint16), known, base_part, word_part))
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("training", pa.bool_()), ("members", pa.binary()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, member, known, base_part, word_part = shared.value
+        frequent, *parts = shared.value
         for batch in batches:
-            out = []
-            for row, doc_id, training, text in rows(batch, "row", "doc_id", "training", "text"):
-                words = _words(text)
-                x = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-                rare = x[x < 0]
-                x[x < 0] = numbers.size + rare % ENDINGS
-                out.append((row, doc_id, training, member[x].tobytes(), len(x), int(known[x].sum()), float(base_part[x].sum()), float(word_part[x].sum()), rare))
-            if out:
-                yield batch_of(schema, *zip(*out))
+            keys, token, starts = _words(batch)
+            if not len(token):
+                continue
+            place = _places(frequent, keys)
+            member, known, base_part, word_part = (part[place] for part in parts)
+            add = lambda part: np.add.reduceat(part[token], starts[:-1])
+            is_rare = (place >= len(frequent))[token]
+            n_rare = np.append(0, np.cumsum(is_rare))[starts]
+            members = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(2 * starts), pa.py_buffer(member[token])])
+            rare = pa.ListArray.from_arrays(pa.array(n_rare, pa.int32()), pa.array(keys[token[is_rare]]))
+            yield batch_of(schema, *(batch.column(name) for name in ("row", "doc_id", "training")), members,
+                           np.diff(starts), add(known.astype(np.int64)), add(base_part), add(word_part), rare)
 
     return stored(docs.mapInArrow(run, "row bigint, doc_id bigint, training boolean, members binary, n_tokens bigint, n_known bigint, "
                                        "base_score double, score double, rare array<bigint>"))
@@ -188,15 +182,16 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     of shares in which the network sees the training documents, with the weights
     averaged after each. Rows that share a doc_id are scored each on their own.
     """
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.concat(F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.lit(b" ")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = docs.where("training")
     counts = stored(_counts(learned))
     ending = F.pmod("key", F.lit(ENDINGS)).cast("int")
     n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
-    numbers = Vocabulary([r["key"] for r in top])
-    classes = numbers.classes()
-    own = min(OWN, numbers.size)
+    frequent = np.array([r["key"] for r in top], np.int64)
+    own = min(OWN, len(frequent))
+    # The class of every place: own classes first, then those of endings, and at last all other words of each ending.
+    classes = np.concatenate([np.arange(own), own + frequent[own:] % ENDINGS, own + np.arange(ENDINGS)]).astype(np.int32)
     # What is in the classes by ending: all words but those with classes of their own.
     of_class = np.zeros((ENDINGS, 2))
     for r in counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
@@ -204,7 +199,7 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     for r in top[:own]:
         of_class[r["key"] % ENDINGS] -= r["n"], 1
     # Of these, what the network does not predict word by word.
-    predicted = max(own, min(PREDICTED, numbers.size))
+    predicted = max(own, min(PREDICTED, len(frequent)))
     rare = of_class.copy()
     for r in top[own:predicted]:
         rare[r["key"] % ENDINGS] -= r["n"], 1
@@ -212,18 +207,18 @@ def score_documents(docs: DataFrame, training: Column, rounds: int = 2) -> DataF
     all_log = float(np.log10(n_all + 0.5 * (n_words + 1)))
 
     times = np.log10(np.array([r["n"] for r in top] + [1] * ENDINGS) + 0.5)
-    known = np.arange(len(classes)) < numbers.size
+    known = np.arange(len(classes)) < len(frequent)
     base_part = np.where(known, times - all_log, 0)
     word_part = np.where(known & (np.arange(len(classes)) >= predicted), times - class_log[np.maximum(classes - own, 0)], 0)
     member, class_of = _members(classes, own, predicted)
-    read = _classed(docs, numbers, member, known, base_part, word_part)
+    read = _classed(docs, frequent, member, known, base_part, word_part)
 
     share = np.concatenate([[r["n"] for r in top[:own]], of_class[:, 0]]) + 0.5
-    end = numbers[END]  # Only without any training document is it not a frequent word.
+    end = _places(frequent, word_keys(pa.array([END])))[0]
     part = np.zeros(len(class_of))
     part[member[:predicted]] = [r["n"] for r in top[:predicted]]
-    part[member[numbers.size:]] = rare[:, 0]
-    network = Network(share / share.sum(), end=int(classes[end if end >= 0 else end % ENDINGS]), class_of=class_of, part=part + 0.5)
+    part[member[len(frequent):]] = rare[:, 0]
+    network = Network(share / share.sum(), end=int(classes[end]), class_of=class_of, part=part + 0.5)
     for k in range(rounds):
         network.weights = _trained(read.where(F.col("training") & (F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == k)), network)
     scored = _scored(read, network)

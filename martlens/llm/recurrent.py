@@ -8,8 +8,8 @@ likelihood takes all of it into account however long it is.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
@@ -17,7 +17,7 @@ LANES = 128
 # Scoring changes no weights, so it can take more texts side by side, which costs less for each.
 SCORED_LANES = 384
 STEPS = 32
-AT_ONCE = 8
+AT_ONCE = 4
 
 
 def lanes(texts: list[np.ndarray], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,22 +44,31 @@ def lanes(texts: list[np.ndarray], most: int) -> Iterator[tuple[np.ndarray, np.n
         yield token[:live, at:at + STEPS].T, text[:live, at:at + STEPS].T
 
 
-class Within(NamedTuple):
-    """The places whose class has several members, class by class, with a row of weights over those members for each.
+def _odds(state: np.ndarray, weights: np.ndarray, bias: np.ndarray, steep: bool, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of all choices at each state, in ``raw``, and their totals; the ratio is the probability."""
+    np.matmul(state, weights, out=raw)
+    raw += bias
+    if steep:
+        raw -= raw.max(1, keepdims=True)
+    np.exp(raw, out=raw)
+    return raw, raw @ np.ones(raw.shape[1], raw.dtype)
 
-    All rows stand in ``raw``, one after the other, as ``width`` says; ``at`` is
-    where each place's own member is. ``blocks`` has, for every class, its places
-    from and to, its first and last member, and its part of ``raw``.
-    """
 
-    places: np.ndarray
-    states: np.ndarray
-    members: np.ndarray
-    blocks: list[tuple[int, int, int, int, np.ndarray]]
-    raw: np.ndarray
-    width: np.ndarray
-    sums: np.ndarray
-    at: np.ndarray
+def _steep(weights: np.ndarray, bias: np.ndarray, axis: int) -> bool:
+    """Whether exponents may overflow; states lie within -1 and 1, which bounds them unless weights are very large."""
+    return bool(np.abs(weights).sum(axis).max() + np.abs(bias).max() > 80)
+
+
+def _slopes(raw: np.ndarray, sums: np.ndarray, own: np.ndarray, counts: np.ndarray, state: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How the loss changes with the states, the weights and the bias behind ``_odds``; ``raw`` is used up.
+
+    The states are scaled instead of the odds, as they have far fewer columns.
+    """
+    raw[np.arange(len(own)), own] -= sums
+    scale = counts / sums
+    back = raw @ weights.T
+    back *= scale[:, None]
+    return back, (state * scale[:, None]).T @ raw, scale @ raw
 
 
 class Network:
@@ -88,7 +97,7 @@ class Network:
 
     def _space(self, name: str, *shape: int) -> np.ndarray:
         """An array that keeps its memory from call to call; getting new memory costs as much as the arithmetic."""
-        size = int(np.prod(shape))
+        size = math.prod(shape)
         if name not in self.held or self.held[name].size < size:
             self.held[name] = np.empty(size, np.float32)
         return self.held[name][:size].reshape(shape)
@@ -124,87 +133,76 @@ class Network:
         return [old, new, gates, mixed]
 
     def _output(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weights of all classes and their totals; the ratio is the probability."""
-        raw = state.reshape(-1, self.hidden) @ self.weights[2]
-        raw += self.weights[3]
-        # States lie within -1 and 1, which bounds the exponents unless weights are very large.
-        if np.abs(self.weights[2]).sum(0).max() + np.abs(self.weights[3]).max() > 80:
-            raw -= raw.max(1, keepdims=True)
-        np.exp(raw, out=raw)
-        return raw, raw @ np.ones(raw.shape[1], raw.dtype)
-
-    def _within(self, token: np.ndarray, state: np.ndarray) -> Within | None:
-        """Weights of the members of each place's class, if any class has several; the arrays hold until the next call."""
-        classes = self.class_of[token]
+        """Weights of all classes and their totals; the arrays hold until the next call."""
+        state, (weights, bias) = state.reshape(-1, self.hidden), self.weights[2:4]
+        return _odds(state, weights, bias, _steep(weights, bias, 0), self._space("output", len(state), len(bias)))
+
+    def _by_class(self, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """The places whose class has several members, class by class, which member is at each,
+        and for every class that occurs its part of the places and its members.
+        """
+        classes = self.class_of[token].astype(np.uint16)
         places = np.flatnonzero(self.size[classes] > 1)
-        if not len(places):
-            return None
         places = places[np.argsort(classes[places], kind="stable")]
         own = classes[places]
-        width = self.size[own]
-        start = np.cumsum(width) - width
-        # The last column takes the bias, so one product gives all of a class.
-        states = np.column_stack([state[places], np.ones(len(places), np.float32)])
-        members = np.column_stack(self.weights[4:6])
-        raw, ends, blocks = self._space("raw", int(width.sum())), np.searchsorted(own, np.arange(len(self.size) + 1)).tolist(), []
-        for k, a, b in self.blocks:
-            i, j = ends[k], ends[k + 1]
-            if i < j:
-                part = raw[start[i]:start[i] + (j - i) * (b - a)].reshape(j - i, b - a)
-                blocks.append((i, j, a, b, np.matmul(states[i:j], members[a:b].T, out=part)))
-        if np.abs(members).sum(1).max() > 80:
-            raw -= np.repeat(np.maximum.reduceat(raw, start), width)
-        np.exp(raw, out=raw)
-        at = start + token[places] - self.first[own]
-        return Within(places, states, members, blocks, raw, width, np.add.reduceat(raw, start), at)
+        ends = np.searchsorted(own, np.arange(len(self.size) + 1)).tolist()
+        parts = [(slice(ends[k], ends[k + 1]), slice(a, b)) for k, a, b in self.blocks if ends[k] < ends[k + 1]]
+        return places, token[places] - self.first[own], parts
+
+    def _within(self, states: np.ndarray, parts: list[tuple[slice, slice]]) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Each of ``parts`` with the weights of its members and their totals, which hold until the next part."""
+        weights, bias = self.weights[4:] or (np.zeros((1, 1)), np.zeros(1))
+        steep = _steep(weights, bias, 1)
+        for part, members in parts:
+            held = self._space("within", part.stop - part.start, members.stop - members.start)
+            yield part, members, *_odds(states[part], weights[members].T, bias[members], steep, held)
 
     def gradient(self, token: np.ndarray, before: np.ndarray, fresh: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Of the mean negative log-likelihood over a window, cut off at its start; and the last state."""
         into, across, out, bias = self.weights[:4]
         h = self.hidden
         old, new, gates, mixed = self._forward(before, fresh, state)
-        back, d_out, d_bias = np.empty_like(new), np.zeros_like(out), np.zeros_like(bias)
-        n_real = np.float32(max(1, real.sum()))
+        back, d_out, d_bias = self._space("back", *new.shape), np.zeros_like(out), np.zeros_like(bias)
+        counts = real.astype(np.float32) / np.float32(max(1, real.sum()))
         # A few steps at a time, so that the probabilities stay in the processor's cache.
         for t in range(0, len(token), AT_ONCE):
             part = slice(t, t + AT_ONCE)
-            (wrong, sums), states = self._output(new[part]), new[part].reshape(-1, h)
-            counts = real[part].ravel() / n_real
-            wrong *= (counts / sums)[:, None]
-            wrong[np.arange(len(wrong)), self.class_of[token[part].ravel()]] -= counts
-            back[part] = (wrong @ out.T).reshape(-1, *state.shape)
-            d_out += states.T @ wrong
-            d_bias += wrong.sum(0)
+            down, d_weights, d_start = _slopes(*self._output(new[part]), self.class_of[token[part].ravel()], counts[part].ravel(), new[part].reshape(-1, h), out)
+            back[part] = down.reshape(-1, *state.shape)
+            d_out += d_weights
+            d_bias += d_start
         d_members = [np.zeros_like(w) for w in self.weights[4:]]
-        if within := self._within(token.ravel(), new.reshape(-1, h)):
-            counts = real.ravel()[within.places] / n_real
-            wrong = within.raw
-            wrong *= np.repeat(counts / within.sums, within.width)
-            wrong[within.at] -= counts
-            down = np.empty_like(within.states)
-            for i, j, a, b, part in within.blocks:
-                np.matmul(part, within.members[a:b], out=down[i:j])
-                slope = part.T @ within.states[i:j]
-                d_members[0][a:b], d_members[1][a:b] = slope[:, :h], slope[:, h]
-            back.reshape(-1, h)[within.places] += down[:, :h]
+        places, at, parts = self._by_class(token.ravel())
+        if parts:
+            states, down, counts = new.reshape(-1, h)[places], self._space("down", len(places), h), counts.ravel()[places]
+            for part, members, raw, sums in self._within(states, parts):
+                down[part], d_weights, d_members[1][members] = _slopes(raw, sums, at[part], counts[part], states[part], self.weights[4][members].T)
+                d_members[0][members] = d_weights.T
+            back.reshape(-1, h)[places] += down
         z, r, n = gates[:, 0], gates[:, 1], gates[:, 2]
         # How a change of the state after a step acts on what goes into its gates; only the sum over steps is sequential.
-        slope = (1 - z) * (1 - n * n)
-        through = np.stack([(old - n) * z * (1 - z), slope * mixed * r * (1 - r), slope * r], axis=1)
+        # The reset gate scales what the last gate takes from the state before, but not what it takes from the input.
+        moved = self._space("moved", 4, *before.shape, h)
+        moved[3] = (1 - z) * (1 - n * n)
+        moved[0] = (old - n) * z * (1 - z)
+        moved[2] = moved[3] * r
+        moved[1] = moved[2] * mixed * (1 - r)
         down = np.ascontiguousarray(self._by_gate(across).swapaxes(1, 2))
-        total, carry = np.empty_like(new), np.zeros_like(state)
+        carry = np.zeros_like(state)
         for t in range(len(token))[::-1]:
-            total[t] = back[t] + carry
-            carry = total[t] * z[t] + ((through[t] * total[t]) @ down).sum(0)
+            back[t] += carry
+            moved[:, t] *= back[t]
+            carry = back[t] * z[t]
+            for from_gate in moved[:3, t] @ down:
+                carry += from_gate
             carry[fresh[t]] = 0
-        order = np.argsort(before.ravel(), kind="stable")
+        moved = moved.reshape(4, -1, h)
+        d_across = np.concatenate([old.reshape(-1, h).T @ gate for gate in moved[:3]], axis=1)
+        order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
         same = before.ravel()[order]
         first = np.flatnonzero(np.diff(same, prepend=-1))
-        moved = [(through[:, k] * total).reshape(-1, h) for k in range(3)]
-        d_across = old.reshape(-1, h).T @ np.concatenate(moved, axis=1)
-        moved[2] = (slope * total).reshape(-1, h)
         d_into = np.zeros_like(into)
-        d_into[same[first]] = np.add.reduceat(np.concatenate(moved, axis=1)[order], first, axis=0)
+        d_into[same[first]] = np.concatenate([np.add.reduceat(moved[k][order], first, axis=0) for k in (0, 1, 3)], axis=1)
         return [d_into, d_across, d_out, d_bias, *d_members], new[-1]
 
     def _windows(self, texts: list[np.ndarray], most: int) -> Iterator[tuple]:
@@ -226,9 +224,18 @@ class Network:
             self.updates += 1
             step = rate * (1 - 0.999**self.updates) ** 0.5 / (1 - 0.9**self.updates)
             for w, m, v, g in zip(self.weights, self.moments, self.moments[len(self.weights):], slopes):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= step * m / (np.sqrt(v) + 1e-8)
+                change = np.subtract(g, m, out=self._space("change", *w.shape))
+                change *= 0.1
+                m += change
+                g *= g
+                g -= v
+                g *= 0.001
+                v += g
+                np.sqrt(v, out=change)
+                change += 1e-8
+                np.divide(m, change, out=change)
+                change *= step
+                w -= change
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 likelihood of every text."""
@@ -237,9 +244,13 @@ class Network:
         for token, before, fresh, text in self._windows(texts, SCORED_LANES):
             new = self._forward(before, fresh, state[:token.shape[1]])[1]
             state = new[-1]
-            parts = ((self._output(new[t:t + AT_ONCE]), self.class_of[token[t:t + AT_ONCE].ravel()]) for t in range(0, len(token), AT_ONCE))
-            chance = np.concatenate([output[np.arange(len(own)), own] / sums for (output, sums), own in parts])
-            if within := self._within(token.ravel(), new.reshape(-1, self.hidden)):
-                chance[within.places] *= within.raw[within.at] / within.sums
+            chance = np.empty(token.size, np.float32)
+            for t in range(0, len(token), AT_ONCE):
+                own = self.class_of[token[t:t + AT_ONCE].ravel()]
+                raw, sums = self._output(new[t:t + AT_ONCE])
+                chance[t * token.shape[1]:][:len(own)] = raw[np.arange(len(own)), own] / sums
+            places, at, parts = self._by_class(token.ravel())
+            for part, _, raw, sums in self._within(new.reshape(-1, self.hidden)[places], parts):
+                chance[places[part]] *= raw[np.arange(len(sums)), at[part]] / sums
             out += np.bincount(text.ravel() + 1, np.log10(np.maximum(chance, 1e-30, dtype=np.float64)), len(out))
         return out[1:]

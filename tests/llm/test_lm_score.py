@@ -7,10 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martlens.llm.lm_score import lm_score, score_documents
+from martlens.llm.lm_score import _words, lm_score, score_documents, word_keys
 from martlens.llm.recurrent import Network
 from tests.conftest import data_dir
 from tests.llm.corpus import COLUMNS, documents, frame
@@ -93,6 +94,16 @@ def test_word_counts(spark):
         assert r["score"] < 0
 
 
+def test_words_of_a_batch_match_a_plain_split():
+    # Made up for this test: white space of all kinds, and bytes that are not UTF-8.
+    texts = [b"", b" \n", b" A b\t\x0bB  ", b"\x1cx \xc2\x85 \xff\xfe", "\u00c4 a\u00a0b \u2003".encode(), b"a\r\n\x0ca"]
+    keys, token, starts = _words(pa.record_batch({"text": [t + b" " for t in texts]}))
+    want = [[*t.lower().split(), b""] for t in texts]
+    assert np.diff(starts).tolist() == [len(words) for words in want]
+    assert keys[token].tolist() == word_keys(pa.array([w for words in want for w in words])).tolist()
+    assert len(set(keys.tolist())) == len(keys) == len({w for words in want for w in words})
+
+
 def test_model_beats_counts_on_held_out_documents(spark):
     scored = lm_score(spark, os.path.join(data_dir(), "sf0.01")).where("held_out")
     base, model, better, n = scored.agg(F.sum("base_score"), F.sum("score"), F.count_if(F.col("score") > F.col("base_score")), F.count(F.lit(1))).first()
